@@ -46,3 +46,11 @@ def label_side(label: Column) -> Column:
     contains 'ask', else NULL. 'Bid size' is therefore a bid label."""
     low = F.lower(label)
     return F.when(low.contains("bid"), F.lit("bid")).when(low.contains("ask"), F.lit("ask"))
+
+
+def decimal_text(col: Column) -> Column:
+    """A double as plain decimal text with the shortest digits that read back
+    as the same value ('5.0', '52.4', '0.0005'), never in exponent form."""
+    as_dec = col.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(as_dec, "0+$", ""), r"\.$", ".0")
+    return F.when(col.isNull(), F.lit(None)).otherwise(F.coalesce(trimmed, col.cast("string")))
