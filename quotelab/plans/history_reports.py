@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelab.operators import analytics, distribution, history, stats
+from quotelab.operators.profiles import cluster_profiles, hourly_profiles
 from quotelab.operators.joins import with_instrument
 from quotelab.session import use_utc
 from quotelab.sources.tables import read_archive, read_instruments
@@ -153,6 +154,15 @@ def instrument_summary_enriched(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def spread_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments grouped by the shape of their local-hour spread profile,
+    with each instrument's venue."""
+    local = stats.local_hourly_stats(_history_with(spark, data_dir, "tz"))
+    clusters = cluster_profiles(hourly_profiles(local))
+    mics = read_instruments(spark, data_dir).select("isin", "mic")
+    return clusters.join(mics, "isin").select("isin", "mic", "cluster", "n_hours", "peak_hour", "cheapest_hour", "profile")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what the history reports return. Tests compare the jobs with it.
 # ``exchange_ts`` / ``observed_ts`` are naive UTC; ``*_tz`` keep the instant.
