@@ -20,7 +20,6 @@ from quotelab.functions.timefmt import seconds_between
 from quotelab.operators.history import timed
 from quotelab.operators.joins import small_side
 
-SPREAD = F.col("spread_pct")
 _MINUTE_MICROS = 60_000_000
 _DAY_MICROS = 86_400_000_000
 
@@ -50,8 +49,8 @@ def rolling_spread_mean(history: DataFrame, minutes: int = 30) -> DataFrame:
     )
     w = Window.partitionBy("isin", F.col("_b.day")).orderBy("_t").rangeBetween(-(span - 1), 0)
     return (
-        tagged.withColumn("window_mean", F.avg(SPREAD).over(w))
-        .withColumn("window_n", F.count(SPREAD).over(w))
+        tagged.withColumn("window_mean", F.avg(F.col("spread_pct")).over(w))
+        .withColumn("window_n", F.count(F.col("spread_pct")).over(w))
         .where(~F.col("_b.ctx"))
         .select("isin", "exchange_ts", "spread_pct", "window_mean", "window_n")
     )
@@ -108,8 +107,8 @@ def widest_spread_minutes(history: DataFrame, top: int = 20) -> DataFrame:
 
     ``row_number() <= top`` is planned with a partial limit before the shuffle,
     so each task forwards at most ``top`` rows per instrument."""
-    rows = timed(history).where(SPREAD.isNotNull())
-    w = Window.partitionBy("isin").orderBy(SPREAD.desc(), F.col("exchange_ts").asc())
+    rows = timed(history).where(F.col("spread_pct").isNotNull())
+    w = Window.partitionBy("isin").orderBy(F.col("spread_pct").desc(), F.col("exchange_ts").asc())
     return (
         rows.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= top)

@@ -19,14 +19,13 @@ from quotelab.operators.history import timed
 from quotelab.operators.joins import small_side
 from quotelab.operators.stats import hourly_stats
 
-SPREAD = F.col("spread_pct")
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
 
 
 def spread_means(history: DataFrame) -> DataFrame:
     """Mean of the non-null spreads per isin over all history rows."""
-    return history.groupBy("isin").agg(F.avg(SPREAD).alias("spread_pct_mean"))
+    return history.groupBy("isin").agg(F.avg(F.col("spread_pct")).alias("spread_pct_mean"))
 
 
 def intraday_series(history: DataFrame) -> DataFrame:
@@ -42,13 +41,13 @@ def intraday_series(history: DataFrame) -> DataFrame:
 
 
 def _bounds(history: DataFrame) -> DataFrame:
-    values = history.where(SPREAD.isNotNull())
+    values = history.where(F.col("spread_pct").isNotNull())
     b = values.groupBy("isin").agg(
-        F.min(SPREAD).alias("_lo"),
-        F.max(SPREAD).alias("_hi"),
-        F.avg(SPREAD).alias("spread_pct_mean"),
-        F.count(SPREAD).alias("_n"),
-        F.stddev_samp(SPREAD).alias("_s"),
+        F.min(F.col("spread_pct")).alias("_lo"),
+        F.max(F.col("spread_pct")).alias("_hi"),
+        F.avg(F.col("spread_pct")).alias("spread_pct_mean"),
+        F.count(F.col("spread_pct")).alias("_n"),
+        F.stddev_samp(F.col("spread_pct")).alias("_s"),
     )
     # A constant sample gets a unit-wide range centred on its value.
     same = F.col("_lo") == F.col("_hi")
@@ -65,10 +64,10 @@ def _bin_index(bins: int):
     moved by one where it disagrees with the exact edges lo + i*w, so that
     floating-point division never puts a value in a neighbouring bin."""
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw = F.least(F.floor((SPREAD - F.col("_lo")) / width).cast("int"), F.lit(bins - 1))
-    i = F.when(SPREAD < F.col("_lo") + raw * width, raw - 1).otherwise(raw)
+    raw = F.least(F.floor((F.col("spread_pct") - F.col("_lo")) / width).cast("int"), F.lit(bins - 1))
+    i = F.when(F.col("spread_pct") < F.col("_lo") + raw * width, raw - 1).otherwise(raw)
     upper = F.col("_lo") + (i + 1) * width
-    return F.when((i < bins - 1) & (SPREAD >= upper), i + 1).otherwise(i)
+    return F.when((i < bins - 1) & (F.col("spread_pct") >= upper), i + 1).otherwise(i)
 
 
 def spread_histogram(history: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -77,7 +76,7 @@ def spread_histogram(history: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
     bounds = _bounds(history)
     b = small_side(bounds.select("isin", "_lo", "_hi"))
     counts = (
-        history.where(SPREAD.isNotNull())
+        history.where(F.col("spread_pct").isNotNull())
         .join(b, "isin")
         .withColumn("bin", _bin_index(bins))
         .groupBy("isin", "bin")
@@ -111,14 +110,14 @@ def spread_kde(history: DataFrame, points: int = DENSITY_POINTS, bins: int = HIS
     Spreads have four decimals, so the sum runs over distinct values weighted
     by their counts: exact, and far smaller than the rows. Instruments with
     fewer than two values or no variance get no curve."""
-    values = history.where(SPREAD.isNotNull())
+    values = history.where(F.col("spread_pct").isNotNull())
     stats = (
         values.groupBy("isin")
         .agg(
-            F.count(SPREAD).alias("_n"),
-            F.stddev_samp(SPREAD).alias("_s"),
-            F.min(SPREAD).alias("_lo"),
-            F.max(SPREAD).alias("_hi"),
+            F.count(F.col("spread_pct")).alias("_n"),
+            F.stddev_samp(F.col("spread_pct")).alias("_s"),
+            F.min(F.col("spread_pct")).alias("_lo"),
+            F.max(F.col("spread_pct")).alias("_hi"),
         )
         .where((F.col("_n") >= 2) & (F.col("_s") > 0))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))

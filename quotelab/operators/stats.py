@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from quotelab.functions.timefmt import iso_weekday, local_wall, seconds_between, utc_summary_text
 from quotelab.operators.history import timed
 
-SPREAD = F.col("spread_pct")
-
 
 def _spread_aggs(with_std: bool = True) -> list[Column]:
     aggs = [
-        F.avg(SPREAD).alias("spread_pct_mean"),
-        F.min(SPREAD).alias("spread_pct_min"),
-        F.max(SPREAD).alias("spread_pct_max"),
+        F.avg(F.col("spread_pct")).alias("spread_pct_mean"),
+        F.min(F.col("spread_pct")).alias("spread_pct_min"),
+        F.max(F.col("spread_pct")).alias("spread_pct_max"),
     ]
     if with_std:
-        aggs.append(F.stddev_samp(SPREAD).alias("spread_pct_std"))
-    aggs.append(F.count(SPREAD).alias("n_observations"))
+        aggs.append(F.stddev_samp(F.col("spread_pct")).alias("spread_pct_std"))
+    aggs.append(F.count(F.col("spread_pct")).alias("n_observations"))
     return aggs
 
 
@@ -53,10 +51,10 @@ def summary_stats(history: DataFrame) -> DataFrame:
     spread statistics, the number of history rows and the first and last
     exchange time as text."""
     return history.groupBy("isin").agg(
-        F.round(F.avg(SPREAD), 4).alias("spread_pct_mean"),
-        F.round(F.min(SPREAD), 4).alias("spread_pct_min"),
-        F.round(F.max(SPREAD), 4).alias("spread_pct_max"),
-        F.round(F.stddev_samp(SPREAD), 4).alias("spread_pct_std"),
+        F.round(F.avg(F.col("spread_pct")), 4).alias("spread_pct_mean"),
+        F.round(F.min(F.col("spread_pct")), 4).alias("spread_pct_min"),
+        F.round(F.max(F.col("spread_pct")), 4).alias("spread_pct_max"),
+        F.round(F.stddev_samp(F.col("spread_pct")), 4).alias("spread_pct_std"),
         F.round(F.avg("spread_abs"), 6).alias("spread_abs_mean"),
         F.count(F.lit(1)).alias("n_observations"),
         utc_summary_text(F.min("exchange_ts")).alias("date_start"),
@@ -94,24 +92,24 @@ def local_daily_stats(history_tz: DataFrame) -> DataFrame:
 
 def weekday_hour_profile(history_tz: DataFrame) -> DataFrame:
     """Mean spread per isin, venue-local weekday (1 = Monday) and hour."""
-    rows = with_local_time(timed(history_tz).where(SPREAD.isNotNull()))
+    rows = with_local_time(timed(history_tz).where(F.col("spread_pct").isNotNull()))
     return rows.groupBy(
         "isin",
         iso_weekday(F.col("local_ts")).alias("weekday"),
         F.hour("local_ts").cast("int").alias("hour"),
-    ).agg(F.avg(SPREAD).alias("spread_pct_mean"), F.count(SPREAD).alias("n_observations"))
+    ).agg(F.avg(F.col("spread_pct")).alias("spread_pct_mean"), F.count(F.col("spread_pct")).alias("n_observations"))
 
 
 def spread_rollup(history_mic: DataFrame) -> DataFrame:
     """Mean spread and counts for every level of (mic, isin, UTC month):
     level 3 is the full key, 2 per instrument, 1 per venue, 0 overall.
     Subtotal means are over rows, not means of means."""
-    rows = timed(history_mic).where(SPREAD.isNotNull())
+    rows = timed(history_mic).where(F.col("spread_pct").isNotNull())
     rows = rows.withColumn("month", F.trunc(F.to_date("exchange_ts"), "month"))
     out = rows.rollup("mic", "isin", "month").agg(
         F.grouping_id().alias("_gid"),
-        F.avg(SPREAD).alias("spread_pct_mean"),
-        F.count(SPREAD).alias("n_observations"),
+        F.avg(F.col("spread_pct")).alias("spread_pct_mean"),
+        F.count(F.col("spread_pct")).alias("n_observations"),
     )
     level = (
         F.lit(3)
@@ -127,9 +125,9 @@ def spread_rollup(history_mic: DataFrame) -> DataFrame:
 def venue_hourly_stats(history_tz: DataFrame) -> DataFrame:
     """Spreads by venue and local hour, pooling the venue's instruments, with
     the median of the per-instrument means."""
-    rows = with_local_time(timed(history_tz).where(SPREAD.isNotNull()))
+    rows = with_local_time(timed(history_tz).where(F.col("spread_pct").isNotNull()))
     per_isin = rows.groupBy("mic", F.hour("local_ts").cast("int").alias("local_hour"), "isin").agg(
-        F.sum(SPREAD).alias("_sum"), F.count(SPREAD).alias("_n")
+        F.sum(F.col("spread_pct")).alias("_sum"), F.count(F.col("spread_pct")).alias("_n")
     )
     return per_isin.groupBy("mic", "local_hour").agg(
         F.count("isin").alias("n_instruments"),
@@ -174,10 +172,10 @@ def exact_daily_median(history: DataFrame) -> DataFrame:
     Spark's exact percentile keeps a value -> count map per group, so memory
     follows the distinct spreads of one instrument-day, not its row count.
     """
-    rows = timed(history).where(SPREAD.isNotNull())
+    rows = timed(history).where(F.col("spread_pct").isNotNull())
     out = rows.groupBy("isin", F.to_date("exchange_ts").alias("date")).agg(
-        F.count(SPREAD).alias("n"),
-        F.percentile(SPREAD, [0.25, 0.5, 0.75]).alias("_q"),
+        F.count(F.col("spread_pct")).alias("n"),
+        F.percentile(F.col("spread_pct"), [0.25, 0.5, 0.75]).alias("_q"),
     )
     return out.select(
         "isin",
@@ -196,10 +194,10 @@ def approx_spread_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataF
     n / accuracy), so it scales to any history; with n below ``accuracy`` the
     ranks are exact.
     """
-    rows = timed(history).where(SPREAD.isNotNull())
+    rows = timed(history).where(F.col("spread_pct").isNotNull())
     out = rows.groupBy("isin", F.hour("exchange_ts").cast("int").alias("hour")).agg(
-        F.count(SPREAD).alias("n"),
-        F.percentile_approx(SPREAD, [0.05, 0.25, 0.5, 0.75, 0.95], accuracy).alias("_q"),
+        F.count(F.col("spread_pct")).alias("n"),
+        F.percentile_approx(F.col("spread_pct"), [0.05, 0.25, 0.5, 0.75, 0.95], accuracy).alias("_q"),
     )
     return out.select(
         "isin",
@@ -224,8 +222,8 @@ def session_phase_stats(rows_with_session: DataFrame, edge_minutes: int = 30) ->
         rows_with_session.withColumn("phase", phase)
         .groupBy("isin", "phase")
         .agg(
-            F.count(SPREAD).alias("n_observations"),
-            F.avg(SPREAD).alias("spread_pct_mean"),
-            F.max(SPREAD).alias("spread_pct_max"),
+            F.count(F.col("spread_pct")).alias("n_observations"),
+            F.avg(F.col("spread_pct")).alias("spread_pct_mean"),
+            F.max(F.col("spread_pct")).alias("spread_pct_max"),
         )
     )
