@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelab.operators import analytics, distribution, history, stats
 from quotelab.operators.profiles import cluster_profiles, hourly_profiles
+from quotelab.functions.timefmt import utc_date, utc_hour
 from quotelab.operators.joins import with_instrument
 from quotelab.session import use_utc
 from quotelab.sources.tables import read_archive, read_instruments
@@ -34,6 +35,18 @@ def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.hourly_stats(clean_history(spark, data_dir))
 
 
+def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC hour of day and UTC date each timed clean-history quote
+    falls in, the buckets of the hourly and daily statistics."""
+    return history.timed(clean_history(spark, data_dir)).select(
+        "isin",
+        "exchange_ts",
+        utc_hour(F.col("exchange_ts")).alias("hour"),
+        utc_date(F.col("exchange_ts")).alias("date"),
+        "spread_pct",
+    )
+
+
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread statistics per instrument and UTC date."""
     return stats.daily_stats(clean_history(spark, data_dir))

@@ -37,7 +37,8 @@ from quotelab.operators.history import (
 from quotelab.operators.joins import small_side
 from quotelab.plans.venue_jobs import page_ingest_rows
 from quotelab.session import cut_lineage, output_path, use_utc
-from quotelab.sources.tables import read_archive, read_instruments
+from quotelab.sources.archive import typed_fields
+from quotelab.sources.tables import read_archive, read_instruments, read_quote_csv
 
 PAGE_STORE_PARTITIONS = ("isin", "capture_date")
 HISTORY_PARTITIONS = ("isin", "ex_month")
@@ -468,3 +469,14 @@ def quote_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     write_quote_csv(lines, output_path(spark, "quote_csv"))
     return lines.drop("observed_ts", "capture_date")
 
+
+
+def quote_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ingested page quotes in the collector CSV layout, then scan the
+    files back with a fixed text schema and type them like archive lines:
+    one row per CSV line with the file it came from."""
+    use_utc(spark)
+    root = output_path(spark, "quote_csv_scan")
+    write_quote_csv(cut_lineage(quote_csv_lines(page_ingest_rows(spark, data_dir))), root)
+    text = read_quote_csv(spark, root)
+    return text.select("file_path", *typed_fields(text))

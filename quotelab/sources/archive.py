@@ -22,23 +22,27 @@ def exchange_ts_raw(text, parsed):
     return F.when(parsed.isNull() & (strip_ws(text) != ""), text)
 
 
-def typed_lines(archive: DataFrame) -> DataFrame:
-    """Archive text rows -> typed rows (one per input row, copies kept).
-
-    Output: file_path, line_no, isin, observed_ts, exchange_ts,
-    exchange_ts_raw, bid, ask, last, midprice, spread_abs, spread_pct,
-    capture_date (UTC date of observed_ts).
-    """
+def typed_fields(text: DataFrame) -> list:
+    """Typed columns of the nine collector fields held as text: isin,
+    observed_ts, exchange_ts, exchange_ts_raw, the six prices and spreads,
+    and capture_date (UTC date of observed_ts)."""
     observed = iso_to_utc(F.col("timestamp_local"))
     exchange = iso_to_utc(F.col("timestamp_euronext"))
-    return archive.select(
-        "file_path",
-        "line_no",
+    return [
         "isin",
         observed.alias("observed_ts"),
         exchange.alias("exchange_ts"),
         exchange_ts_raw(F.col("timestamp_euronext"), exchange).alias("exchange_ts_raw"),
         *[parse_number(F.col(c)).alias(c) for c in PRICE_FIELDS],
         F.to_date(observed).alias("capture_date"),
-    )
+    ]
+
 
+def typed_lines(archive: DataFrame) -> DataFrame:
+    """Archive text rows -> typed rows (one per input row, copies kept).
+
+    Output: file_path, line_no, isin, observed_ts, exchange_ts,
+    exchange_ts_raw, bid, ask, last, midprice, spread_abs, spread_pct,
+    capture_date (UTC date of observed_ts).
+    """
+    return archive.select("file_path", "line_no", *typed_fields(archive))
