@@ -184,7 +184,23 @@ def page_text(pages: DataFrame) -> DataFrame:
     pyarrow but not this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     out_schema = StructType([f for f in pages.schema.fields if f.name != "html"] + EXTRACTED_FIELDS)
-    return pages.mapInArrow(_extract_batches, out_schema)
+    return spread_for_parsing(pages).mapInArrow(_extract_batches, out_schema)
+
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the parsing pass at least one task per core.
+
+    A page table stored in a few large row groups is scanned by a few tasks,
+    and the parsing pass would inherit them. When a batch input has fewer scan
+    partitions than the cluster has cores, the (already filtered and
+    projected) pages are hash-partitioned by ``seq`` over the cores; otherwise
+    the scan partitioning is kept and nothing is shuffled."""
+    if pages.isStreaming or "seq" not in pages.columns:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "seq")
 
 
 def typed_pairs(pairs: Column) -> Column:
