@@ -44,14 +44,48 @@ PAGE_STORE_PARTITIONS = ("isin", "capture_date")
 HISTORY_PARTITIONS = ("isin", "ex_month")
 
 
-def for_write(df: DataFrame, *cols: str) -> DataFrame:
+# Rows above which one output partition is written by several tasks.
+ROWS_PER_WRITE_TASK = 10_000_000
+
+
+def for_write(df: DataFrame, *cols: str, rows_per_task: int = ROWS_PER_WRITE_TASK) -> DataFrame:
     """Cluster rows by the output partition columns before a partitioned
-    write, so each output partition is written by one task. The explicit task
-    count keeps adaptive execution from merging a small input into a single
-    writer task."""
+    write, so each output partition is written by one task as one file.
+
+    A partition value holding more than ``rows_per_task`` rows (say one
+    instrument-day with a third of all quotes) is split over
+    ceil(rows / rows_per_task) writer tasks by a deterministic hash of the
+    whole row, so no single task writes it all and a retried task writes the
+    same rows again. The explicit task count keeps adaptive execution from
+    merging a small input into a single writer task. Streaming inputs are
+    clustered without the split, since their micro-batches are bounded."""
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(n, *cols)
+    if df.isStreaming:
+        return df.repartition(n, *cols)
+    return write_slices(df, cols, rows_per_task).repartition(n, *cols, "_slice").drop("_slice")
+
+
+def write_slices(df: DataFrame, cols, rows_per_task: int) -> DataFrame:
+    """``df`` with ``_slice``: 0 for rows of ordinary partition values, and a
+    hash bucket in [0, slices) for rows of a value with more than
+    ``rows_per_task`` rows. Only the oversized values are joined back; there
+    are at most (total rows / rows_per_task) of them."""
+    keys = [f"_k{i}" for i in range(len(cols))]
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_task)
+    hot = small_side(
+        sizes.select(
+            *[F.col(c).alias(k) for c, k in zip(cols, keys)],
+            F.ceil(F.col("_rows") / F.lit(rows_per_task)).alias("_slices"),
+        )
+    )
+    match = None
+    for c, k in zip(cols, keys):
+        cond = df[c].eqNullSafe(hot[k])
+        match = cond if match is None else match & cond
+    row_hash = F.xxhash64(*[df[c] for c in df.columns])
+    bucket = F.coalesce(F.pmod(row_hash, F.col("_slices")), F.lit(0)).cast("int")
+    return df.join(hot, match, "left").select(*[df[c] for c in df.columns], bucket.alias("_slice"))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

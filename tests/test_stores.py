@@ -46,3 +46,24 @@ def test_empty_archive_is_refused(spark, odd_dir, tmp_path):
     spark.createDataFrame([], schemas.QUOTE_ARCHIVE).write.parquet(str(empty / "quote_archive.parquet"))
     with pytest.raises(ValueError):
         store_jobs.archive_import_to(spark, str(empty), output_path(spark, "empty-import"))
+
+
+def test_partitioned_write_splits_a_hot_value(spark, tmp_path):
+    """One made-up instrument-day holds most rows: it is written by several
+    tasks, the others by one each, and the table reads back unchanged."""
+    from pyspark.sql import functions as F
+
+    hot = spark.range(0, 600).select(F.lit("HOT").alias("isin"), F.lit("2025-01-02").alias("day"), "id")
+    cold = spark.range(600, 660).select(
+        F.concat(F.lit("C"), (F.col("id") % 3).cast("string")).alias("isin"), F.lit("2025-01-02").alias("day"), "id"
+    )
+    nulls = spark.range(660, 670).select(F.lit("C0").alias("isin"), F.lit(None).cast("string").alias("day"), "id")
+    df = hot.unionByName(cold).unionByName(nulls)
+    out = str(tmp_path / "t")
+    store_jobs.for_write(df, "isin", "day", rows_per_task=100).write.partitionBy("isin", "day").parquet(out)
+    back = spark.read.parquet(out)
+    assert sorted(r["id"] for r in back.select("id").collect()) == list(range(670))
+    hot_files = glob.glob(f"{out}/isin=HOT/day=2025-01-02/*.parquet")
+    assert len(hot_files) > 1
+    for folder in glob.glob(f"{out}/isin=C*/day=*"):
+        assert len(glob.glob(f"{folder}/*.parquet")) == 1, folder
