@@ -48,15 +48,29 @@ def archive_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clock_step_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_step_detection(spark: SparkSession, data_dir: str, block_bits: int = 12) -> DataFrame:
     """Lines whose capture time is earlier than that of the nearest earlier
     line of the same file with a capture time.
 
-    A file holds one instrument's captures of one collector day, so a window
-    per file is bounded by the polling rate."""
-    rows = _distinct_typed(spark, data_dir).select("file_path", "line_no", "observed_ts")
-    w = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("prev_observed_ts", F.last("observed_ts", ignorenulls=True).over(w))
+    Files are cut into blocks of 2^block_bits consecutive line numbers. The
+    last capture time of each block (a small table) gives every block the
+    last time of the blocks before it, and a window inside the block does the
+    rest, so a very large file never has to fit in one task."""
+    rows = _distinct_typed(spark, data_dir).select(
+        "file_path", "line_no", "observed_ts", F.shiftright("line_no", block_bits).alias("_blk")
+    )
+    timed_rows = rows.where(F.col("observed_ts").isNotNull())
+    block_last = timed_rows.groupBy("file_path", "_blk").agg(
+        F.max_by("observed_ts", "line_no").alias("_blast")
+    )
+    w_blocks = Window.partitionBy("file_path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = block_last.select(
+        "file_path", "_blk", F.last("_blast", ignorenulls=True).over(w_blocks).alias("_carry")
+    )
+    w_rows = Window.partitionBy("file_path", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumn("_inblk", F.last("observed_ts", ignorenulls=True).over(w_rows))
+    prev = F.coalesce(F.col("_inblk"), F.col("_carry"))
+    rows = within.join(carry, ["file_path", "_blk"], "left").withColumn("prev_observed_ts", prev)
     return rows.where(F.col("observed_ts") < F.col("prev_observed_ts")).select(
         "file_path",
         "line_no",
