@@ -234,7 +234,10 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: float = 300.0) -> DataFrame:
     """Stretches over ``max_gap_seconds`` inside sessions without any captured
-    page of the instrument (any status); session ends count as points."""
+    page of the instrument (any status); session ends count as points.
+    ``max_gap_seconds`` must be at least 60."""
+    if max_gap_seconds < 60:
+        raise ValueError("capture gaps are found per clock minute; use max_gap_seconds >= 60")
     use_utc(spark)
     inst = read_instruments(spark, data_dir)
     pages = with_instrument(read_pages(spark, data_dir).select("isin", "observed_ts"), inst, "mic")
@@ -254,13 +257,23 @@ def capture_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: float = 30
     ends = sess.select("isin", "session_date", "market_open", F.col("market_open").alias("ts")).unionByName(
         sess.select("isin", "session_date", "market_open", F.col("market_close").alias("ts"))
     )
-    pts = points.unionByName(ends).distinct()
-    w = Window.partitionBy("isin", "session_date", "market_open").orderBy("ts")
-    gaps = pts.withColumn("gap_end", F.lead("ts").over(w)).withColumn(
-        "gap_s", seconds_between(F.col("ts"), F.col("gap_end"))
+    # Points of one clock minute are under a minute apart, so a gap over
+    # max_gap_seconds (at least a minute) can only run from the last point
+    # of a minute to the first point of the next minute that has one. Each
+    # session is reduced to its first and last point per minute (partial
+    # aggregation), and the window runs over at most one row per minute of
+    # the session, however many pages an instrument receives.
+    minutes = (
+        points.unionByName(ends)
+        .groupBy("isin", "session_date", "market_open", F.date_trunc("minute", "ts").alias("_minute"))
+        .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    )
+    w = Window.partitionBy("isin", "session_date", "market_open").orderBy("_minute")
+    gaps = minutes.withColumn("gap_end", F.lead("_first").over(w)).withColumn(
+        "gap_s", seconds_between(F.col("_last"), F.col("gap_end"))
     )
     return gaps.where(F.col("gap_s") > max_gap_seconds).select(
-        "isin", "session_date", F.col("ts").alias("gap_start"), "gap_end", "gap_s"
+        "isin", "session_date", F.col("_last").alias("gap_start"), "gap_end", "gap_s"
     )
 
 

@@ -56,3 +56,31 @@ def test_market_hours_filter_match_brute_force(spark, data_root, folder):
     expected = set(_in_session_seqs(data_dir))
     lookup = {r["seq"] for r in venue_jobs.instrument_lookup(spark, data_dir).select("seq").collect()}
     assert set(got) == expected & lookup
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_capture_gaps_match_brute_force(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    pages, inst, sess = _frames(data_dir)
+    pages = pages.merge(inst[["isin", "mic"]], on="isin")
+    pages["observed_ts"] = _utc(pages["observed_ts"])
+    sess = sess.drop_duplicates(["mic", "session_date"]).assign(
+        market_open=_utc(sess["market_open"]), market_close=_utc(sess["market_close"])
+    )
+    sess = sess[sess["market_close"] >= sess["market_open"]]
+    want = []
+    for (isin, mic), g in pages.groupby(["isin", "mic"]):
+        for s in sess[sess["mic"] == mic].itertuples(index=False):
+            inside = g[(g["observed_ts"] >= s.market_open) & (g["observed_ts"] <= s.market_close)]["observed_ts"]
+            pts = sorted(set(inside) | {s.market_open, s.market_close})
+            for a, b in zip(pts, pts[1:]):
+                if (b - a).total_seconds() > 300:
+                    want.append((isin, a.tz_convert(None), b.tz_convert(None)))
+    for isin in set(inst["isin"]) - set(pages["isin"]):
+        mic = inst.loc[inst["isin"] == isin, "mic"].iloc[0]
+        for s in sess[sess["mic"] == mic].itertuples(index=False):
+            if (s.market_close - s.market_open).total_seconds() > 300:
+                want.append((isin, s.market_open.tz_convert(None), s.market_close.tz_convert(None)))
+    got = venue_jobs.capture_gaps(spark, data_dir).toPandas()
+    got_set = sorted((r.isin, pd.Timestamp(r.gap_start), pd.Timestamp(r.gap_end)) for r in got.itertuples())
+    assert got_set == sorted(want)
