@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelab.session import cut_lineage
+
 HOURS = 24
 
 
@@ -41,6 +43,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     """Assign each profile to one of ``k`` k-means clusters (fewer when there
     are fewer instruments); adds ``cluster`` and the profile's peak and
     cheapest local hours."""
+    # The profile table has one row per instrument; materialising it once
+    # keeps the count, the k-means passes and the assignment from each
+    # recomputing the history aggregation behind it.
+    profiles = cut_lineage(profiles)
     n = profiles.count()
     k = max(1, min(k, n))
     vec = profiles.withColumn("features", array_to_vector("profile"))
