@@ -33,7 +33,7 @@ from quotelab.operators.history import CAPTURE_ORDER, first_per_minute
 from quotelab.operators.joins import with_instrument, within_sessions
 from quotelab.operators.pages import page_fields, quotes_from_fields, usable
 from quotelab.plans.store_jobs import HISTORY_PARTITIONS, for_write, read_table, upsert_history
-from quotelab.session import output_path, use_utc
+from quotelab.session import cut_lineage, output_path, use_utc
 from quotelab.sources.tables import read_instruments, read_sessions
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -187,7 +187,10 @@ def start_history_stream(spark: SparkSession, data_dir: str, root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         batch_spark = batch.sparkSession
         use_utc(batch_spark)
-        first = first_per_minute(batch, CAPTURE_ORDER)
+        # Materialised once: the upsert, the touched partitions and every
+        # refresher read it, and each would otherwise parse the batch's pages
+        # again.
+        first = cut_lineage(first_per_minute(batch, CAPTURE_ORDER))
         upsert_history(batch_spark, history_path, first, order)
         touched = first.select("isin", _month(F.col("exchange_ts")).alias("ex_month")).distinct()
         schema = first.withColumn("ex_month", _month(F.col("exchange_ts"))).schema
