@@ -75,19 +75,25 @@ def restore(positions: np.ndarray, total: int, seed: int) -> np.ndarray:
     return _walk(positions, total, step)
 
 
+def _column_names(df: DataFrame) -> list[str]:
+    return [f"column_{i}" for i in range(len(df.columns))]
+
+
 def number_rows(df: DataFrame) -> DataFrame:
-    """``row`` (all columns as a struct), ``number`` (0 to N-1) and ``total`` (N).
+    """The columns of ``df`` as ``column_0``, ``column_1`` and so on, so that no name
+    clashes, with ``number`` (0 to N-1) and ``total`` (N).
 
     The order is that of a hash of the row, then the row itself. Equal rows are
     counted before the shuffle and take consecutive numbers, so a row that occurs
     very often doesn't gather in one task. Columns must be of types that can be
     grouped (no maps).
     """
+    names = _column_names(df)
     rows = (
-        df.select(F.struct(*df.columns).alias("row"))
-        .groupBy("row")
+        df.toDF(*names)
+        .groupBy(*names)
         .agg(F.count("*").alias("copies"))
-        .withColumn("order", F.xxhash64("row"))
+        .withColumn("order", F.xxhash64(*names))
         .withColumn("bucket", F.pmod("order", F.lit(BUCKETS)))
     )
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,7 +111,7 @@ def number_rows(df: DataFrame) -> DataFrame:
     )
     earlier = (
         Window.partitionBy("bucket")
-        .orderBy("order", "row")
+        .orderBy("order", *names)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     placed = rows.withColumn("first", F.coalesce(F.sum("copies").over(earlier), F.lit(0))).join(
@@ -113,10 +119,10 @@ def number_rows(df: DataFrame) -> DataFrame:
     )
     first = F.col("offset") + F.col("first")
     return (
-        placed.select("row", "total", first.alias("first"), (first + F.col("copies") - 1).alias("last"))
+        placed.select(*names, "total", first.alias("first"), (first + F.col("copies") - 1).alias("last"))
         .withColumn("start", F.explode(F.sequence("first", "last", F.lit(RANGE))))
         .select(
-            "row",
+            *names,
             "total",
             F.explode(
                 F.sequence("start", F.least("last", F.col("start") + F.lit(RANGE - 1)))
@@ -141,7 +147,11 @@ def shard_rows(df: DataFrame, shards: int, seed: int = 20) -> DataFrame:
         return pd.Series(permute(number.to_numpy(), int(total.iloc[0]), seed))
 
     placed = number_rows(df).withColumn("position", position("number", "total"))
-    kept = [F.col("row")[name].alias(name) for name in df.columns if name not in ("shard", "slot")]
+    kept = [
+        F.col(place).alias(name)
+        for place, name in zip(_column_names(df), df.columns)
+        if name not in ("shard", "slot")
+    ]
     return placed.select(
         *kept,
         F.pmod("position", F.lit(shards)).cast("int").alias("shard"),

@@ -85,7 +85,7 @@ def link_group(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            near = np.bitwise_count(rest ^ one) <= distance
+            near = np.bitwise_count((rest ^ one).view(np.uint64)) <= distance
             if near.any():
                 hits = rest[near]
                 yield from ((int(one), int(x)) for x in hits)
