@@ -13,7 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelab.llm import bpe, feistel_shards, personal_data, simhash, template_decontamination
+from quotelab.llm import (
+    bpe,
+    feistel_shards,
+    language_network,
+    personal_data,
+    simhash,
+    template_decontamination,
+    toxicity_network,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +52,33 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to a fold, by the checksum of its id as text."""
+    place = F.crc32(F.col("doc_id").cast("string")) % folds
+    return F.coalesce(place == fold, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels outside the held-out quarter."""
+    docs, held_out = _table(spark, data_dir, "documents"), _fold(4, 2)
+    network = toxicity_network.learn(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity_network.score_documents(docs, network).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity_network.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the documents outside the held-out third."""
+    docs, held_out = _table(spark, data_dir, "documents"), _fold(3, 1)
+    network = language_network.learn(docs.where(~held_out))
+    return language_network.identify_languages(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by 4-word shingles and at most 4 differing bits."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
