@@ -18,6 +18,7 @@ from quotelab.llm import (
     feistel_shards,
     language_network,
     personal_data,
+    secret_forest,
     simhash,
     template_decontamination,
     toxicity_network,
@@ -70,6 +71,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible credentials in each document, judged by a forest; only a digest and the
+    length of each are returned."""
+    docs = _table(spark, data_dir, "documents")
+    found = secret_forest.find_secrets(docs, secret_forest.learn(docs))
+    return found.select(
+        "doc_id",
+        "word",
+        F.length("candidate").alias("length"),
+        F.sha2("candidate", 256).alias("candidate_sha256"),
+        "score",
+        "secret",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document, learned from the documents outside the held-out third."""
     docs, held_out = _table(spark, data_dir, "documents"), _fold(3, 1)
