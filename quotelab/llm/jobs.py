@@ -18,6 +18,7 @@ from quotelab.llm import (
     feistel_shards,
     language_network,
     personal_data,
+    repeated_passages,
     secret_forest,
     simhash,
     template_decontamination,
@@ -35,6 +36,13 @@ def _joined(spans: Column) -> Column:
     )
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of each document and a digest of what is left of it once passages of 35
+    words that occur more than once are removed."""
+    rest = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document: counts of the four kinds with a checked form, a
     digest of their places, and all spans as ``kind:start:end``."""

@@ -121,11 +121,13 @@ def contaminated_documents(
         .withColumn("item_words", words_of(F.col("text")))
         .withColumn("item_template", F.split(template_text(F.col("text")), " "))
     )
+    # the words are bound to w first, so that they aren't extracted anew for each place
     pairs = F.expr(
-        f"""array_distinct(filter(flatten(transform(matches, m -> transform(sequence(0, {WINDOW - 1}),
-        o -> struct(get(item_template, m.item_place + o - 1) as kind,
-                    get(item_words, m.item_place + o - 1) as asked,
-                    get(doc_words, m.place + o - 1) as held)))), p -> p.kind in ('0', '1', '2')))"""
+        f"""transform(array(struct(doc_words, item_words, item_template)), w ->
+        array_distinct(filter(flatten(transform(matches, m -> transform(sequence(0, {WINDOW - 1}),
+        o -> struct(get(w.item_template, m.item_place + o - 1) as kind,
+                    get(w.item_words, m.item_place + o - 1) as asked,
+                    get(w.doc_words, m.place + o - 1) as held)))), p -> p.kind in ('0', '1', '2'))))[0]"""
     )
     values = F.size(F.array_distinct(F.col("pairs.asked")))
     return (

@@ -73,3 +73,13 @@ def bounded_sample(rows: DataFrame, per_value: int, value: str) -> DataFrame:
     )
     place = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / F.lit(1 << 30)
     return rows.where(place < share).limit(2 * per_value * len(counts))
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """A hash of each run of words, given by its first word and its length."""
+    up, down = _powers(1 << max(20, len(hashes).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)))
+    out = (sums[starts + lengths] - sums[starts]) * down[starts]
+    out ^= out >> np.uint64(31)
+    out *= np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ (out >> np.uint64(29))
