@@ -53,4 +53,4 @@ def decimal_text(col: Column) -> Column:
     as the same value ('5.0', '52.4', '0.0005'), never in exponent form."""
     as_dec = col.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(as_dec, "0+$", ""), r"\.$", ".0")
-    return F.when(col.isNull(), F.lit(None)).otherwise(F.coalesce(trimmed, col.cast("string")))
+    return F.when(col == 0, F.lit("0.0")).when(col.isNotNull(), F.coalesce(trimmed, col.cast("string")))

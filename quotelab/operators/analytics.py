@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.timefmt import seconds_between
 from quotelab.operators.history import timed
-from quotelab.operators.joins import small_side
 
 _MINUTE_MICROS = 60_000_000
 _DAY_MICROS = 86_400_000_000
@@ -68,7 +67,7 @@ def _with_previous(rows: DataFrame, value: str) -> DataFrame:
         F.max(F.struct(F.col("exchange_ts").alias("ts"), F.col(value).alias("v"))).alias("_last")
     )
     w_days = Window.partitionBy("isin").orderBy("_day")
-    carry = small_side(
+    carry = (
         last_of_day.select("isin", "_day", F.lag("_last").over(w_days).alias("_carry"))
     )
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.spreads import mean_label
 from quotelab.operators.history import timed
-from quotelab.operators.joins import small_side
 from quotelab.operators.stats import hourly_stats
 
 HISTOGRAM_BINS = 30
@@ -31,7 +30,7 @@ def spread_means(history: DataFrame) -> DataFrame:
 def intraday_series(history: DataFrame) -> DataFrame:
     """Every timed point beside the instrument's overall mean spread (the
     untimed row counts toward the mean but is not a point)."""
-    means = small_side(spread_means(history))
+    means = (spread_means(history))
     return (
         timed(history)
         .select("isin", "exchange_ts", "spread_pct")
@@ -59,22 +58,26 @@ def _bounds(history: DataFrame) -> DataFrame:
     )
 
 
+def _edge(i, bins: int):
+    """The i-th bin edge, lo + i * (hi - lo) / bins in that order of operations."""
+    return F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+
+
 def _bin_index(bins: int):
-    """Bin of the spread: floor((x - lo) / w) capped at the last bin, then
-    moved by one where it disagrees with the exact edges lo + i*w, so that
-    floating-point division never puts a value in a neighbouring bin."""
+    """Bin of the spread, at most the last one. The quotient is moved by one where it
+    disagrees with the exact edges, so that floating-point division never puts a value
+    in a neighbouring bin."""
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     raw = F.least(F.floor((F.col("spread_pct") - F.col("_lo")) / width).cast("int"), F.lit(bins - 1))
-    i = F.when(F.col("spread_pct") < F.col("_lo") + raw * width, raw - 1).otherwise(raw)
-    upper = F.col("_lo") + (i + 1) * width
-    return F.when((i < bins - 1) & (F.col("spread_pct") >= upper), i + 1).otherwise(i)
+    i = F.when(F.col("spread_pct") < _edge(raw, bins), raw - 1).otherwise(raw)
+    return F.when((i < bins - 1) & (F.col("spread_pct") >= _edge(i + 1, bins)), i + 1).otherwise(i)
 
 
 def spread_histogram(history: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts of the spread in ``bins`` equal-width bins per isin; bins are
     half-open except the last, empty bins included, with the mean as marker."""
     bounds = _bounds(history)
-    b = small_side(bounds.select("isin", "_lo", "_hi"))
+    b = (bounds.select("isin", "_lo", "_hi"))
     counts = (
         history.where(F.col("spread_pct").isNotNull())
         .join(b, "isin")
@@ -82,7 +85,6 @@ def spread_histogram(history: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
         .groupBy("isin", "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     grid = bounds.select(
         "isin",
         "_lo",
@@ -93,9 +95,9 @@ def spread_histogram(history: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
     return grid.join(counts, ["isin", "bin"], "left").select(
         "isin",
         F.col("bin").cast("int").alias("bin"),
-        (F.col("_lo") + F.col("bin") * width).alias("bin_lo"),
+        _edge(F.col("bin"), bins).alias("bin_lo"),
         F.when(F.col("bin") == bins - 1, F.col("_hi"))
-        .otherwise(F.col("_lo") + (F.col("bin") + 1) * width)
+        .otherwise(_edge(F.col("bin") + 1, bins))
         .alias("bin_hi"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         "spread_pct_mean",
@@ -135,7 +137,7 @@ def spread_kde(history: DataFrame, points: int = DENSITY_POINTS, bins: int = HIS
     weights = values.groupBy("isin", "spread_pct").agg(F.count(F.lit(1)).alias("_c"))
     z = (F.col("g") - F.col("spread_pct")) / F.col("_h")
     dens = (
-        weights.join(small_side(grid), "isin")
+        weights.join((grid), "isin")
         .groupBy("isin", "point", "g", "_n", "_h", "_lo", "_hi")
         .agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"))
     )

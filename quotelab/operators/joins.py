@@ -1,8 +1,8 @@
 """Lookups against the small reference tables (instruments, venue calendar).
 
 Both reference tables grow with the number of instruments and venue days, not
-with the quote volume. They are broadcast only after their row count has been
-checked against a limit; above it the join falls back to a shuffle join.
+with the quote volume. No join here is hinted: Spark broadcasts a side whose size
+it knows to be small, and adaptive execution decides anew once sizes are measured.
 
 Session intervals are matched with an equi-join on (mic, UTC date) followed by
 the exact interval condition, so the quote side is hashed, never compared
@@ -14,34 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a reference table is shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count reads the table once; it is meant for reference tables only.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def tracked_only(df: DataFrame, instruments: DataFrame) -> DataFrame:
     """Rows whose isin equals a tracked isin exactly (case and spaces count)."""
-    keys = small_side(instruments.select("isin").where(F.col("isin").isNotNull()).distinct())
+    keys = (instruments.select("isin").where(F.col("isin").isNotNull()).distinct())
     return df.join(keys, "isin", "left_semi")
 
 
 def untracked_only(df: DataFrame, instruments: DataFrame) -> DataFrame:
     """Rows whose isin is not a tracked isin (NULL isins included)."""
-    keys = small_side(instruments.select("isin").where(F.col("isin").isNotNull()).distinct())
+    keys = (instruments.select("isin").where(F.col("isin").isNotNull()).distinct())
     return df.join(keys, df["isin"].eqNullSafe(keys["isin"]), "left_anti")
 
 
 def with_instrument(df: DataFrame, instruments: DataFrame, *cols: str) -> DataFrame:
     """Keep tracked rows and add the instrument's columns ``cols``."""
-    ref = small_side(instruments.select("isin", *cols).dropDuplicates(["isin"]))
+    ref = (instruments.select("isin", *cols).dropDuplicates(["isin"]))
     return df.join(ref, "isin", "inner")
 
 
@@ -72,7 +59,7 @@ def within_sessions(df: DataFrame, sessions: DataFrame, ts_col: str, keep: bool
     """Rows of ``df`` (which carries ``mic``) whose ``ts_col`` lies within
     [market_open, market_close] of any session of their mic (``keep=True``),
     or of none (``keep=False``). Never duplicates a row."""
-    s = small_side(session_buckets(sessions).select("mic", "bucket_date", "market_open", "market_close"))
+    s = (session_buckets(sessions).select("mic", "bucket_date", "market_open", "market_close"))
     cond = (
         (df["mic"] == s["mic"])
         & (F.to_date(df[ts_col]) == s["bucket_date"])
@@ -88,7 +75,7 @@ def attach_session(df: DataFrame, sessions: DataFrame, ts_col: str, date_col: st
     Calendar copies are collapsed first, and the calendar holds one session per
     venue and date, so every row matches at most once.
     """
-    s = small_side(
+    s = (
         distinct_sessions(sessions).select(
             F.col("mic").alias("_s_mic"),
             F.col("session_date").alias("_s_date"),

@@ -20,7 +20,7 @@ from quotelab.functions.timefmt import (
     seconds_between,
     utc_summary_text,
 )
-from quotelab.operators.joins import small_side, tracked_only
+from quotelab.operators.joins import tracked_only
 from quotelab.plans.venue_jobs import page_ingest_rows
 from quotelab.session import output_path, use_utc
 from quotelab.sources.archive import typed_lines
@@ -160,7 +160,7 @@ def line_reasons(archive: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every archive row with ``reason``: the first failed check of
     'untracked', 'bad_capture_time', 'missing_side', 'truncated',
     'bad_exchange_time'; NULL for a valid line."""
-    keys = small_side(instruments.select(F.col("isin").alias("_tracked")).where(F.col("_tracked").isNotNull()).distinct())
+    keys = (instruments.select(F.col("isin").alias("_tracked")).where(F.col("_tracked").isNotNull()).distinct())
     rows = archive.join(keys, archive["isin"] == keys["_tracked"], "left")
 
     def bad_number(c):

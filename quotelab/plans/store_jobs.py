@@ -34,7 +34,6 @@ from quotelab.operators.history import (
     first_per_minute,
     tracked_lines,
 )
-from quotelab.operators.joins import small_side
 from quotelab.plans.venue_jobs import page_ingest_rows
 from quotelab.session import cut_lineage, output_path, use_utc
 from quotelab.sources.archive import typed_fields
@@ -44,48 +43,13 @@ PAGE_STORE_PARTITIONS = ("isin", "capture_date")
 HISTORY_PARTITIONS = ("isin", "ex_month")
 
 
-# Rows above which one output partition is written by several tasks.
-ROWS_PER_WRITE_TASK = 10_000_000
-
-
-def for_write(df: DataFrame, *cols: str, rows_per_task: int = ROWS_PER_WRITE_TASK) -> DataFrame:
-    """Cluster rows by the output partition columns before a partitioned
-    write, so each output partition is written by one task as one file.
-
-    A partition value holding more than ``rows_per_task`` rows (say one
-    instrument-day with a third of all quotes) is split over
-    ceil(rows / rows_per_task) writer tasks by a deterministic hash of the
-    whole row, so no single task writes it all and a retried task writes the
-    same rows again. The explicit task count keeps adaptive execution from
-    merging a small input into a single writer task. Streaming inputs are
-    clustered without the split, since their micro-batches are bounded."""
-    spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    if df.isStreaming:
-        return df.repartition(n, *cols)
-    return write_slices(df, cols, rows_per_task).repartition(n, *cols, "_slice").drop("_slice")
-
-
-def write_slices(df: DataFrame, cols, rows_per_task: int) -> DataFrame:
-    """``df`` with ``_slice``: 0 for rows of ordinary partition values, and a
-    hash bucket in [0, slices) for rows of a value with more than
-    ``rows_per_task`` rows. Only the oversized values are joined back; there
-    are at most (total rows / rows_per_task) of them."""
-    keys = [f"_k{i}" for i in range(len(cols))]
-    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_task)
-    hot = small_side(
-        sizes.select(
-            *[F.col(c).alias(k) for c, k in zip(cols, keys)],
-            F.ceil(F.col("_rows") / F.lit(rows_per_task)).alias("_slices"),
-        )
-    )
-    match = None
-    for c, k in zip(cols, keys):
-        cond = df[c].eqNullSafe(hot[k])
-        match = cond if match is None else match & cond
-    row_hash = F.xxhash64(*[df[c] for c in df.columns])
-    bucket = F.coalesce(F.pmod(row_hash, F.col("_slices")), F.lit(0)).cast("int")
-    return df.join(hot, match, "left").select(*[df[c] for c in df.columns], bucket.alias("_slice"))
+def for_write(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    Adaptive execution merges small partition values into one writer task and splits
+    one that is too large for a task, by the sizes that the shuffle has measured. A
+    micro-batch of a stream is clustered by value alone."""
+    return df.repartition(*cols) if df.isStreaming else df.hint("rebalance", *cols)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -218,7 +182,7 @@ def upsert_history(spark: SparkSession, path: str, new_rows: DataFrame, order: l
     exists = _table_exists(spark, path)
     if exists:
         stored = read_table(spark, path, new_rows.schema)
-        touched = small_side(new_rows.select("isin", "ex_month").distinct())
+        touched = (new_rows.select("isin", "ex_month").distinct())
         keep = (stored["isin"] == touched["isin"]) & stored["ex_month"].eqNullSafe(touched["ex_month"])
         candidates = stored.join(touched, keep, "left_semi").unionByName(new_rows)
     else:
@@ -285,7 +249,7 @@ def import_archive_batch(spark: SparkSession, archive: DataFrame, instruments: D
     nxt = pending.agg(F.min("batch")).first()[0]
     if nxt is None:
         return False
-    todo = small_side(pending.where(F.col("batch") == nxt).select("file_path"))
+    todo = (pending.where(F.col("batch") == nxt).select("file_path"))
     lines = tracked_lines(archive.join(todo, "file_path", "left_semi"), instruments)
     upsert_history(spark, history_path, lines.select(*schemas.HISTORY_COLUMNS), [F.col(c) for c in ARCHIVE_ORDER])
     pending.where(F.col("batch") == nxt).write.mode("append").parquet(log_path)
@@ -330,12 +294,12 @@ def refresh_daily_stats(spark: SparkSession, history: DataFrame, new_files: Data
     ``history`` carries file_path; all of a touched date's instruments are
     rewritten, since the date is the partition."""
     touched = (
-        history.join(small_side(new_files.select("file_path").distinct()), "file_path", "left_semi")
+        history.join((new_files.select("file_path").distinct()), "file_path", "left_semi")
         .where(F.col("exchange_ts").isNotNull())
         .select(F.to_date("exchange_ts").alias("date"))
         .distinct()
     )
-    dates = small_side(touched)
+    dates = (touched)
     rows = history.where(F.col("exchange_ts").isNotNull()).withColumn("date", F.to_date("exchange_ts"))
     fresh = stats.daily_stats(rows.join(dates, "date", "left_semi").drop("date"))
     write_daily_stats(cut_lineage(fresh), path, dynamic=True)
@@ -347,18 +311,19 @@ def stats_csv_export_to(hourly: DataFrame, daily: DataFrame, root: str) -> None:
     replaced."""
     for name, df, bucket in (("hourly", hourly, "hour"), ("daily", daily, "date")):
         (
-            for_write(df, "isin")
-            .sortWithinPartitions("isin", bucket)
+            df.withColumn("_isin", F.col("isin"))
+            .repartition("_isin")
+            .sortWithinPartitions("_isin", bucket)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("header", True)
-            .partitionBy("isin")
+            .partitionBy("_isin")
             .csv(f"{root}/{name}")
         )
 
 
-_HOURLY_CSV = "hour int, spread_pct_mean double, spread_pct_min double, spread_pct_max double, spread_pct_std double, n_observations long, isin string"
-_DAILY_CSV = "date date, spread_pct_mean double, spread_pct_min double, spread_pct_max double, n_observations long, isin string"
+_HOURLY_CSV = "isin string, hour int, spread_pct_mean double, spread_pct_min double, spread_pct_max double, spread_pct_std double, n_observations long, _isin string"
+_DAILY_CSV = "isin string, date date, spread_pct_mean double, spread_pct_min double, spread_pct_max double, n_observations long, _isin string"
 
 
 def read_stats_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -486,7 +451,7 @@ def write_quote_csv(lines: DataFrame, path: str) -> None:
     lines ordered by capture time, then seq. A later append adds a new file
     with its own header instead of repeating one inside a file."""
     (
-        for_write(lines, "isin", "capture_date")
+        lines.repartition("isin", "capture_date")
         .sortWithinPartitions("isin", "capture_date", "observed_ts", "seq")
         .select(*schemas.CSV_FIELDS, F.col("isin").alias("_isin"), "capture_date")
         .write.mode("append")

@@ -20,7 +20,6 @@ from quotelab.operators.joins import (
     attach_session,
     distinct_sessions,
     session_buckets,
-    small_side,
     with_instrument,
     within_sessions,
 )
@@ -90,7 +89,7 @@ def trading_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _lookup_rows(spark, data_dir).withColumn(
         "session_date", local_date(F.col("observed_ts"), F.col("tz"))
     )
-    days = small_side(distinct_sessions(read_sessions(spark, data_dir)).select("mic", "session_date").distinct())
+    days = (distinct_sessions(read_sessions(spark, data_dir)).select("mic", "session_date").distinct())
     return rows.join(days, ["mic", "session_date"], "left_semi").select(
         "seq", "isin", "mic", "session_date", "observed_ts"
     )
@@ -114,7 +113,7 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = rows.where(iso_weekday(F.col("local_date")) <= 5)
     sessions = read_sessions(spark, data_dir)
-    days = small_side(sessions.select("mic", F.col("session_date").alias("local_date")).distinct())
+    days = (sessions.select("mic", F.col("session_date").alias("local_date")).distinct())
     missing = rows.join(days, ["mic", "local_date"], "left_anti")
     counts = missing.groupBy("mic", "local_date").agg(F.count(F.lit(1)).alias("n_quotes"))
     last = sessions.groupBy("mic").agg(F.max("session_date").alias("_last"))
@@ -129,6 +128,7 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days that are repeated, conflicting, inverted or far from the
     date their session opens on."""
+    use_utc(spark)
     s = read_sessions(spark, data_dir)
     g = s.groupBy("mic", "session_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -191,7 +191,7 @@ def session_phase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def _instrument_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tracked instrument and distinct session of its venue."""
     inst = read_instruments(spark, data_dir).select("isin", "mic")
-    return small_side(distinct_sessions(read_sessions(spark, data_dir))).join(inst, "mic")
+    return (distinct_sessions(read_sessions(spark, data_dir))).join(inst, "mic")
 
 
 def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +208,7 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     hist = _history_with_venue(spark, data_dir).select("isin", "mic", "exchange_ts")
     hist = hist.where(F.unix_micros("exchange_ts") % _MINUTE_MICROS == 0)
-    buckets = small_side(
+    buckets = (
         session_buckets(read_sessions(spark, data_dir)).select(
             F.col("mic").alias("_mic"), "bucket_date", "session_date", "market_open", "market_close"
         )
@@ -241,7 +241,7 @@ def capture_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: float = 30
     use_utc(spark)
     inst = read_instruments(spark, data_dir)
     pages = with_instrument(read_pages(spark, data_dir).select("isin", "observed_ts"), inst, "mic")
-    buckets = small_side(
+    buckets = (
         session_buckets(read_sessions(spark, data_dir)).select(
             F.col("mic").alias("_mic"), "bucket_date", "session_date", "market_open", "market_close"
         )

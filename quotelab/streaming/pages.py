@@ -40,13 +40,13 @@ DEFAULT_TRIGGER = "30 seconds"
 
 
 def page_stream(spark: SparkSession, pages_dir: str, name: str = "quote_pages.parquet") -> DataFrame:
-    """Pages arriving as Parquet files matching ``name`` in ``pages_dir``,
-    read with the fixed page schema."""
+    """Pages arriving as Parquet files, read with the fixed page schema.
+
+    ``name`` in ``pages_dir`` is a folder that files are added to, or a single file."""
     return (
         spark.readStream.schema(schemas.QUOTE_PAGES)
-        .option("pathGlobFilter", name)
         .option("maxFilesPerTrigger", 100)
-        .parquet(pages_dir)
+        .parquet(f"{pages_dir}/{name[:-1]}[{name[-1]}]")  # a pattern may also match a file
     )
 
 

@@ -28,7 +28,8 @@ def test_histogram_matches_numpy(history):
         lo, hi = x.min(), x.max()
         if lo == hi:
             continue
-        counts, _ = np.histogram(x, bins=30, range=(lo, hi))
+        edges = np.array([lo + i * (hi - lo) / 30 for i in range(30)] + [hi])
+        counts, _ = np.histogram(x, bins=edges)
         mine = got[got["isin"] == isin].sort_values("bin")["n"].to_numpy()
         assert mine.sum() == len(x)
         assert (mine == counts).all(), isin

@@ -8,6 +8,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_frames_match
 from quotelab import schemas
@@ -51,8 +52,6 @@ def test_empty_archive_is_refused(spark, odd_dir, tmp_path):
 def test_partitioned_write_splits_a_hot_value(spark, tmp_path):
     """One made-up instrument-day holds most rows: it is written by several
     tasks, the others by one each, and the table reads back unchanged."""
-    from pyspark.sql import functions as F
-
     hot = spark.range(0, 600).select(F.lit("HOT").alias("isin"), F.lit("2025-01-02").alias("day"), "id")
     cold = spark.range(600, 660).select(
         F.concat(F.lit("C"), (F.col("id") % 3).cast("string")).alias("isin"), F.lit("2025-01-02").alias("day"), "id"
@@ -60,10 +59,35 @@ def test_partitioned_write_splits_a_hot_value(spark, tmp_path):
     nulls = spark.range(660, 670).select(F.lit("C0").alias("isin"), F.lit(None).cast("string").alias("day"), "id")
     df = hot.unionByName(cold).unionByName(nulls)
     out = str(tmp_path / "t")
-    store_jobs.for_write(df, "isin", "day", rows_per_task=100).write.partitionBy("isin", "day").parquet(out)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "2k")
+    try:
+        store_jobs.for_write(df, "isin", "day").write.partitionBy("isin", "day").parquet(out)
+    finally:
+        spark.conf.unset(size)
     back = spark.read.parquet(out)
     assert sorted(r["id"] for r in back.select("id").collect()) == list(range(670))
     hot_files = glob.glob(f"{out}/isin=HOT/day=2025-01-02/*.parquet")
     assert len(hot_files) > 1
     for folder in glob.glob(f"{out}/isin=C*/day=*"):
         assert len(glob.glob(f"{folder}/*.parquet")) == 1, folder
+
+
+def test_statistics_csv_keeps_isin_and_replaces_only_exported_files(spark, tmp_path):
+    """Made-up statistics of two instruments; the second export has one of them."""
+    hourly = spark.sql(
+        "select isin, 9 hour, 0.1D spread_pct_mean, 0.1D spread_pct_min, 0.1D spread_pct_max,"
+        " 0.0D spread_pct_std, 3L n_observations from values ('AA'), ('BB') t(isin)"
+    )
+    daily = hourly.selectExpr(
+        "isin", "date'2025-01-02' date", "spread_pct_mean", "spread_pct_min", "spread_pct_max", "n_observations"
+    )
+    root = str(tmp_path / "csv")
+    store_jobs.stats_csv_export_to(hourly, daily, root)
+    again = [df.where("isin = 'AA'").withColumn("n_observations", F.lit(5)) for df in (hourly, daily)]
+    store_jobs.stats_csv_export_to(*again, root)
+    files = glob.glob(f"{root}/hourly/_isin=*/*.csv")
+    assert len(files) == 2
+    assert {open(f).readline().split(",")[0] for f in files} == {"isin"}
+    read = {(r.table, r.isin, r.n_observations) for r in store_jobs.read_stats_csv(spark, root).collect()}
+    assert read == {("hourly", "AA", 5), ("hourly", "BB", 3), ("daily", "AA", 5), ("daily", "BB", 3)}
