@@ -33,32 +33,40 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def template_text(text: Column) -> Column:
-    """The text with placeholders: ``0`` for numbers, ``1`` for names (capitalised words),
-    ``2`` for units after a number; other words in lower case, all joined by spaces."""
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}0-9.,]+", " ")
-    numbers = F.regexp_replace(spaced, r"[0-9]+(?:[.,][0-9]+)*", " 0 ")
-    bare = F.regexp_replace(numbers, r"[., ]+", " ")
-    names = F.regexp_replace(bare, r"(?<![\p{L}\p{M}])\p{Lu}[\p{Ll}\p{M}]+(?![\p{L}\p{M}])", "1")
-    units = rf"(?<=(?:^| )0 )(?:{'|'.join(UNITS)})(?= |$)"
-    return F.trim(F.regexp_replace(F.lower(names), units, "2"))
-
-
-def _windows(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row per window of a text's template: its place (from 1) and hash. Windows with
-    fewer than two words that aren't placeholders say too little and are left out."""
-
-    def hashes(tokens: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.size(tokens) - (WINDOW - 1), F.lit(1)))
+def template(text: Column) -> Column:
+    """The words of a text with placeholders: ``0`` for numbers, ``1`` for names
+    (capitalised words), ``2`` for units after a number; other words in lower case."""
+    numbers = F.regexp_replace(F.coalesce(text, F.lit("")), r"[0-9]+(?:[.,][0-9]+)*", " 0 ")
+    bare = F.concat(F.lit(" "), F.regexp_replace(numbers, r"[^\p{L}\p{M}0-9 ]+", " "))
+    names = F.regexp_replace(bare, r" \p{Lu}[\p{Ll}\p{M}]++(?= |$)", " 1")
+    units = F.regexp_replace(F.lower(names), rf" 0 +(?:{'|'.join(UNITS)})(?= |$)", " 0 2")
+    return F.array_remove(F.split(units, " "), "")
+
+
+def _windows(texts: DataFrame, *keys: str, telling: bool = True) -> DataFrame:
+    """One row per window of a text's template: its place (from 1) and hash.
+
+    With ``telling``, windows with fewer than two words that aren't placeholders are
+    left out, as they say too little.
+    """
+
+    def hashes(words: Column) -> Column:
+        def held(place: Column) -> list[Column]:
+            return [F.get(words, place + i) for i in range(-1, WINDOW - 1)]
+
+        places = F.sequence(F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(1)))
+        if telling:
+            places = F.filter(
+                places,
+                lambda i: F.size(F.filter(F.array(*held(i)), lambda w: ~w.isin("0", "1", "2"))) >= 2,
+            )
         return F.transform(
-            places,
-            lambda i: F.struct(i.alias("place"), F.slice(tokens, i, WINDOW).alias("tokens")),
+            places, lambda i: F.struct(i.alias("place"), F.xxhash64(*held(i)).alias("window"))
         )
 
-    words = F.split(template_text(F.col("text")), " ")
-    rows = texts.select(*keys, F.inline(F.element_at(F.transform(F.array(words), hashes), 1)))
-    literal = F.size(F.array_remove(F.array_remove(F.array_remove("tokens", "0"), "1"), "2"))
-    return rows.where(literal >= 2).select(*keys, "place", F.xxhash64("tokens").alias("window"))
+    # the words are bound by a lambda first, so that they aren't made anew for each place
+    bound = F.transform(F.array(template(F.col("text"))), hashes)
+    return texts.select(*keys, F.inline(F.element_at(bound, 1)))
 
 
 def contaminated_documents(
@@ -91,14 +99,13 @@ def contaminated_documents(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")
     ).where("text is not null")
 
-    asked = _windows(items, "item")
+    asked = _windows(items, "item").withColumnRenamed("place", "item_place")
     totals = asked.groupBy("item").agg(F.count("*").alias("windows"))
-    asked = asked.withColumnRenamed("place", "item_place")
-    if asked.count() <= BROADCAST_WINDOWS:
-        asked = F.broadcast(asked)
+    broadcast = asked.count() <= BROADCAST_WINDOWS
+    # other windows match nothing, but some are too frequent to be shuffled
+    windows = _windows(texts, "doc_id", "text_hash", telling=not broadcast)
     shared = (
-        _windows(texts, "doc_id", "text_hash")
-        .join(asked, "window")
+        windows.join(F.broadcast(asked) if broadcast else asked, "window")
         .groupBy("doc_id", "text_hash", "item")
         .agg(
             F.count_distinct("item_place").alias("found"),
@@ -119,7 +126,7 @@ def contaminated_documents(
         .drop("text", "id", "hash")
         .join(items, "item")
         .withColumn("item_words", words_of(F.col("text")))
-        .withColumn("item_template", F.split(template_text(F.col("text")), " "))
+        .withColumn("item_template", template(F.col("text")))
     )
     # the words are bound to w first, so that they aren't extracted anew for each place
     pairs = F.expr(
