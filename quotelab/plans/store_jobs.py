@@ -36,11 +36,11 @@ from quotelab.operators.history import (
 )
 from quotelab.plans.venue_jobs import page_ingest_rows
 from quotelab.session import cut_lineage, output_path, use_utc
+from quotelab.sources import day_store
 from quotelab.sources.archive import typed_fields
 from quotelab.sources.tables import read_archive, read_instruments, read_quote_csv
 
 PAGE_STORE_PARTITIONS = ("isin", "capture_date")
-HISTORY_PARTITIONS = ("isin", "ex_month")
 
 
 def for_write(df: DataFrame, *cols: str) -> DataFrame:
@@ -174,27 +174,21 @@ def upsert_history(spark: SparkSession, path: str, new_rows: DataFrame, order: l
     row per (isin, exchange_ts) chosen by ``order`` among the stored and new
     rows (NULL exchange_ts forms one group per isin).
 
-    Only the (isin, exchange month) partitions that the new rows touch are
-    read and rewritten. Re-running with the same rows leaves the table
-    unchanged.
+    Only the exchange dates that the new rows touch are read and rewritten,
+    and a stop midway leaves the table as it was. Re-running with the same
+    rows changes nothing. ``new_rows`` is read twice, so pass rows that have
+    been materialised.
     """
-    new_rows = new_rows.withColumn("ex_month", F.trunc(F.to_date("exchange_ts"), "month"))
-    exists = _table_exists(spark, path)
-    if exists:
-        stored = read_table(spark, path, new_rows.schema)
-        touched = (new_rows.select("isin", "ex_month").distinct())
-        keep = (stored["isin"] == touched["isin"]) & stored["ex_month"].eqNullSafe(touched["ex_month"])
-        candidates = stored.join(touched, keep, "left_semi").unionByName(new_rows)
-    else:
-        candidates = new_rows
-    merged = cut_lineage(first_per_key(candidates, ["isin", "exchange_ts"], order))
-    (
-        for_write(merged, *HISTORY_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*HISTORY_PARTITIONS)
-        .parquet(path)
-    )
+    new_rows = with_day(new_rows)
+    days = day_store.days_of(new_rows)
+    stored = day_store.read_days(spark, path, new_rows.schema, days)
+    merged = first_per_key(stored.unionByName(new_rows), ["isin", "exchange_ts"], order)
+    day_store.replace_days(merged, days, path)
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add the UTC exchange date by which the history is stored."""
+    return rows.withColumn(day_store.DAY, F.to_date("exchange_ts"))
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -216,14 +210,13 @@ def quote_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("archive").alias("source"), F.lit(None).cast("long").alias("seq"), F.lit(0).alias("_rank"),
     )
     order = [F.col("observed_ts").asc_nulls_last(), F.col("_rank").asc(), F.col("seq").asc_nulls_first()]
-    upsert_history(spark, path, archive.select(*cols), order)
+    upsert_history(spark, path, cut_lineage(archive.select(*cols)), order)
     pages = page_ingest_rows(spark, data_dir).select(
         "isin", "exchange_ts", "observed_ts", "bid", "ask", "spread_pct",
         F.lit("pages").alias("source"), "seq", F.lit(1).alias("_rank"),
     )
-    upsert_history(spark, path, pages.select(*cols), order)
-    schema = archive.withColumn("ex_month", F.trunc(F.to_date("exchange_ts"), "month")).schema
-    return read_table(spark, path, schema).select(*cols[:-1])
+    upsert_history(spark, path, cut_lineage(pages.select(*cols)), order)
+    return day_store.read_days(spark, path, with_day(archive.select(*cols)).schema).select(*cols[:-1])
 
 
 def imported_files(spark: SparkSession, log_path: str) -> DataFrame:
@@ -251,7 +244,8 @@ def import_archive_batch(spark: SparkSession, archive: DataFrame, instruments: D
         return False
     todo = (pending.where(F.col("batch") == nxt).select("file_path"))
     lines = tracked_lines(archive.join(todo, "file_path", "left_semi"), instruments)
-    upsert_history(spark, history_path, lines.select(*schemas.HISTORY_COLUMNS), [F.col(c) for c in ARCHIVE_ORDER])
+    rows = cut_lineage(lines.select(*schemas.HISTORY_COLUMNS))
+    upsert_history(spark, history_path, rows, [F.col(c) for c in ARCHIVE_ORDER])
     pending.where(F.col("batch") == nxt).write.mode("append").parquet(log_path)
     return True
 
@@ -266,13 +260,8 @@ def incremental_archive_import(spark: SparkSession, data_dir: str, batches: int
     instruments = read_instruments(spark, data_dir)
     while import_archive_batch(spark, archive, instruments, history_path, log_path, batches):
         pass
-    schema = typed_history_schema(spark, data_dir)
-    return read_table(spark, history_path, schema).select(*schemas.HISTORY_COLUMNS)
-
-
-def typed_history_schema(spark: SparkSession, data_dir: str) -> StructType:
-    hist = archive_history(read_archive(spark, data_dir), read_instruments(spark, data_dir))
-    return hist.withColumn("ex_month", F.trunc(F.to_date("exchange_ts"), "month")).schema
+    schema = with_day(archive_history(archive, instruments).select(*schemas.HISTORY_COLUMNS)).schema
+    return day_store.read_days(spark, history_path, schema).select(*schemas.HISTORY_COLUMNS)
 
 
 # ----------------------------------------------------------------- statistics tables

@@ -1,0 +1,67 @@
+"""A Parquet table by day whose days are replaced without ever being absent.
+
+Each write puts the new contents of the days it touches into a folder of its own,
+then adds an edition: a small table that names the folder of every day. An edition
+counts once Spark has finished writing it, and readers follow the latest. A write
+that stops midway therefore changes nothing, and readers never see half of one.
+Replaced folders stay on disk, for readers that still use them. A table takes one
+writer at a time.
+"""
+
+from __future__ import annotations
+
+import datetime
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+DAY = "ex_date"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _editions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the finished editions."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/editions/*/_SUCCESS")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(int(f.getPath().getParent().getName().split("-")[0]) for f in files or [])
+
+
+def _folders(spark: SparkSession, path: str) -> dict[datetime.date | None, str]:
+    """The folder that holds each day now; one entry per day of the table."""
+    editions = _editions(spark, path)
+    if not editions:
+        return {}
+    rows = spark.read.schema("day date, version string").parquet(f"{path}/editions/{editions[-1]}-*")
+    return {r.day: r.version for r in rows.collect()}
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: StructType, days: Iterable[datetime.date | None] | None = None
+) -> DataFrame:
+    """The table's rows, of all days or of some; ``schema`` includes ``ex_date``. Rows
+    without a date belong to the day None. A missing table has no rows."""
+    folders = _folders(spark, path)
+    chosen = folders.keys() if days is None else folders.keys() & set(days)
+    paths = [f"{path}/days/version={folders[d]}/{DAY}={d or _NO_DAY}" for d in chosen]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/days").parquet(*paths).select(schema.names)
+
+
+def days_of(rows: DataFrame) -> list[datetime.date | None]:
+    """The days that occur in ``rows``."""
+    return [r[DAY] for r in rows.select(DAY).distinct().collect()]
+
+
+def replace_days(rows: DataFrame, days: Iterable[datetime.date | None], path: str) -> None:
+    """Make ``rows`` the contents of ``days``, the days that occur in them; other days
+    stay as they are."""
+    spark = rows.sparkSession
+    version = uuid.uuid4().hex
+    rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{path}/days/version={version}")
+    folders = _folders(spark, path) | dict.fromkeys(days, version)
+    number = max(_editions(spark, path), default=0) + 1
+    edition = spark.createDataFrame(list(folders.items()), "day date, version string")
+    edition.coalesce(1).write.parquet(f"{path}/editions/{number}-{version}")

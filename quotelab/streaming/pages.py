@@ -7,23 +7,22 @@ Two shapes of stream:
   log and the query checkpoint make a restart neither lose nor repeat rows.
 - **Clean history** needs the first capture per (isin, exchange_ts) even
   when a page arrives late, after a later capture of the same minute. Each
-  micro-batch upserts its quotes into the history table (dynamic overwrite of
-  the touched (isin, month) partitions) and then recomputes derived tables
-  for exactly those partitions. An upsert is idempotent, so replaying a
+  micro-batch upserts its quotes into the history table, which replaces the
+  exchange dates that it touches, and then recomputes derived tables for
+  exactly those dates. An upsert is idempotent, so replaying a
   micro-batch after a failure leaves the same result; the query checkpoint
   records which input has been processed.
 
-Daily statistics and 5-minute bars never cross a month, so they are
-recomputed per touched (isin, month). Hourly statistics pool all days: the
-stream keeps per-(isin, month, hour) partial sums and the final statistics
-combine them, so a batch never rescans an instrument's whole history.
+Daily statistics and 5-minute bars never cross a day, so they are recomputed
+per touched day. Hourly statistics pool all days: the stream keeps moments per
+(isin, day, hour) and the final statistics combine them, so a batch never rescans an instrument's whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,9 +31,10 @@ from quotelab.functions.timefmt import local_date
 from quotelab.operators.history import CAPTURE_ORDER, first_per_minute
 from quotelab.operators.joins import with_instrument, within_sessions
 from quotelab.operators.pages import page_fields, quotes_from_fields, usable
-from quotelab.plans.store_jobs import HISTORY_PARTITIONS, for_write, read_table, upsert_history
+from quotelab.plans.store_jobs import for_write, upsert_history, with_day
 from quotelab.session import cut_lineage, output_path, use_utc
-from quotelab.sources.tables import read_instruments, read_sessions
+from quotelab.sources import day_store
+from quotelab.sources.tables import read_instruments, read_pages, read_sessions
 
 DEFAULT_TRIGGER = "30 seconds"
 
@@ -98,35 +98,29 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_COLUMNS = schemas.QUOTE_COLUMNS
 
 
-def _month(col):
-    return F.trunc(F.to_date(col), "month")
-
-
-def refresh_daily(spark: SparkSession, history_path: str, schema, touched: DataFrame, path: str) -> None:
-    """Recompute daily statistics of the touched (isin, month) partitions."""
-    hist = read_table(spark, history_path, schema).join(touched, list(HISTORY_PARTITIONS), "left_semi")
-    rows = hist.where(F.col("exchange_ts").isNotNull())
-    daily = rows.groupBy("isin", F.to_date("exchange_ts").alias("date")).agg(
+def refresh_daily(history: DataFrame, path: str) -> None:
+    """Recompute the daily statistics of the days in ``history``."""
+    daily = history.where(F.col("exchange_ts").isNotNull()).groupBy("isin", day_store.DAY).agg(
         F.avg("spread_pct").alias("spread_pct_mean"),
         F.min("spread_pct").alias("spread_pct_min"),
         F.max("spread_pct").alias("spread_pct_max"),
         F.count("spread_pct").alias("n_observations"),
-    ).withColumn("ex_month", _month(F.col("date")))
+    )
     _overwrite(daily, path)
 
 
-def refresh_hourly_partials(spark: SparkSession, history_path: str, schema, touched: DataFrame, path: str) -> None:
-    """Recompute per-(isin, month, UTC hour) partial sums of the touched
-    partitions: count, sum, sum of squares, min and max of the spread."""
-    hist = read_table(spark, history_path, schema).join(touched, list(HISTORY_PARTITIONS), "left_semi")
+def refresh_hourly_partials(history: DataFrame, path: str) -> None:
+    """Recompute, for the days in ``history``, each instrument's spread moments by day
+    and UTC hour: count, mean, sum of squared deviations, minimum and maximum."""
     x = F.col("spread_pct")
     partials = (
-        hist.where(F.col("exchange_ts").isNotNull())
-        .groupBy("isin", "ex_month", F.hour("exchange_ts").cast("int").alias("hour"))
+        history.where(F.col("exchange_ts").isNotNull())
+        .groupBy("isin", day_store.DAY, F.hour("exchange_ts").cast("int").alias("hour"))
         .agg(
             F.count(x).alias("n"),
-            F.sum(x).alias("s1"),
-            F.sum(x * x).alias("s2"),
+            # rounding must not carry the mean of equal values away from them
+            F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)).alias("mean"),
+            (F.var_pop(x) * F.count(x)).alias("m2"),
             F.min(x).alias("mn"),
             F.max(x).alias("mx"),
         )
@@ -134,19 +128,17 @@ def refresh_hourly_partials(spark: SparkSession, history_path: str, schema, touc
     _overwrite(partials, path)
 
 
-def refresh_bars(spark: SparkSession, history_path: str, schema, touched: DataFrame, path: str,
-                 minutes: int = 5) -> None:
-    """Recompute spread bars (open, high, low, close, mean, n) of the touched
-    partitions; a bar starts at exchange_ts floored to ``minutes`` since the
+def refresh_bars(history: DataFrame, path: str, minutes: int = 5) -> None:
+    """Recompute the spread bars (open, high, low, close, mean, n) of the days in
+    ``history``; a bar starts at exchange_ts floored to ``minutes`` since the
     epoch."""
-    hist = read_table(spark, history_path, schema).join(touched, list(HISTORY_PARTITIONS), "left_semi")
-    rows = hist.where(F.col("exchange_ts").isNotNull() & F.col("spread_pct").isNotNull())
+    rows = history.where(F.col("exchange_ts").isNotNull() & F.col("spread_pct").isNotNull())
     step = minutes * 60_000_000
     rows = rows.withColumn(
         "bar_start", F.timestamp_micros(F.floor(F.unix_micros("exchange_ts") / step) * step)
     )
     point = F.struct(F.col("exchange_ts"), F.col("spread_pct"))
-    bars = rows.groupBy("isin", "ex_month", "bar_start").agg(
+    bars = rows.groupBy("isin", day_store.DAY, "bar_start").agg(
         F.min(point)["spread_pct"].alias("open"),
         F.max("spread_pct").alias("high"),
         F.min("spread_pct").alias("low"),
@@ -158,11 +150,13 @@ def refresh_bars(spark: SparkSession, history_path: str, schema, touched: DataFr
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
+    """Replace the days in ``df``. They follow from the history alone, so a batch that is
+    run again after a stop restores them."""
     (
-        for_write(df, *HISTORY_PARTITIONS)
+        for_write(df, day_store.DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*HISTORY_PARTITIONS)
+        .partitionBy(day_store.DAY)
         .parquet(path)
     )
 
@@ -174,8 +168,8 @@ def start_history_stream(spark: SparkSession, data_dir: str, root: str,
 
     Every micro-batch: typed in-session quotes -> first capture per
     (isin, exchange_ts) within the batch -> upsert into ``root/history`` ->
-    each refresher recomputes its table ``root/<name>`` for the touched
-    (isin, month) partitions."""
+    each refresher recomputes its table ``root/<name>`` for the exchange
+    dates touched."""
     use_utc(spark)
     quotes = ingest_quotes(
         page_stream(spark, data_dir), read_instruments(spark, data_dir), read_sessions(spark, data_dir)
@@ -192,10 +186,11 @@ def start_history_stream(spark: SparkSession, data_dir: str, root: str,
         # again.
         first = cut_lineage(first_per_minute(batch, CAPTURE_ORDER))
         upsert_history(batch_spark, history_path, first, order)
-        touched = first.select("isin", _month(F.col("exchange_ts")).alias("ex_month")).distinct()
-        schema = first.withColumn("ex_month", _month(F.col("exchange_ts"))).schema
-        for name, refresh in refreshers.items():
-            refresh(batch_spark, history_path, schema, touched, f"{root}/{name}")
+        if refreshers:
+            dated = with_day(first)
+            touched = day_store.read_days(batch_spark, history_path, dated.schema, day_store.days_of(dated))
+            for name, refresh in refreshers.items():
+                refresh(touched, f"{root}/{name}")
 
     writer = quotes.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(process)
     return _start(writer, trigger_once, trigger)
@@ -211,29 +206,40 @@ def _run_history_stream(spark: SparkSession, data_dir: str, name: str, refresher
 def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean history kept up to date from the page stream."""
     root = _run_history_stream(spark, data_dir, "stream_history", {})
-    return spark.read.parquet(f"{root}/history").select(*CLEAN_COLUMNS)
+    sources = (read(spark, data_dir) for read in (read_pages, read_instruments, read_sessions))
+    schema = with_day(ingest_quotes(*sources).select(*CLEAN_COLUMNS)).schema
+    return day_store.read_days(spark, f"{root}/history", schema).select(*CLEAN_COLUMNS)
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics per instrument maintained from the page stream."""
     root = _run_history_stream(spark, data_dir, "stream_daily", {"daily": refresh_daily})
     return spark.read.parquet(f"{root}/daily").select(
-        "isin", "date", "spread_pct_mean", "spread_pct_min", "spread_pct_max", "n_observations"
+        "isin", F.col(day_store.DAY).alias("date"), "spread_pct_mean", "spread_pct_min", "spread_pct_max", "n_observations"
     )
 
 
 def hourly_from_partials(partials: DataFrame) -> DataFrame:
-    """Combine per-month partial sums into hourly statistics."""
-    g = partials.groupBy("isin", "hour").agg(
-        F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"),
-        F.min("mn").alias("mn"), F.max("mx").alias("mx"),
+    """Combine the moments of days into hourly statistics.
+
+    Means are taken relative to the smallest daily mean, so that no large sums cancel
+    and equal values have a deviation of exactly 0."""
+    base = F.min("mean").over(Window.partitionBy("isin", "hour"))
+    shift = F.col("mean") - F.col("base")
+    g = partials.withColumn("base", base).groupBy("isin", "hour").agg(
+        F.sum("n").alias("n"),
+        F.min("base").alias("base"),
+        F.sum(F.col("n") * shift).alias("s1"),
+        F.sum(F.col("m2") + F.col("n") * shift * shift).alias("s2"),
+        F.min("mn").alias("mn"),
+        F.max("mx").alias("mx"),
     )
     n = F.col("n").cast("double")
     var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1)
     return g.select(
         "isin",
         "hour",
-        F.when(F.col("n") > 0, F.col("s1") / n).alias("spread_pct_mean"),
+        F.when(F.col("n") > 0, F.col("base") + F.col("s1") / n).alias("spread_pct_mean"),
         F.col("mn").alias("spread_pct_min"),
         F.col("mx").alias("spread_pct_max"),
         F.when(F.col("n") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("spread_pct_std"),

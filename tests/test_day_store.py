@@ -1,0 +1,82 @@
+"""The stored history loses no row when a write stops midway, a merge rewrites only
+the days it touches, and streamed deviations are exact for equal values."""
+
+from __future__ import annotations
+
+import glob
+
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from quotelab.plans import store_jobs
+from quotelab.sources import day_store
+from quotelab.streaming import pages as streaming
+
+SCHEMA = "isin string, exchange_ts timestamp, bid double"
+
+
+def _rows(spark, *rows):
+    """Made-up quotes as (isin, exchange time text, bid)."""
+    text = spark.createDataFrame(list(rows), "isin string, t string, bid double")
+    return text.select("isin", F.col("t").cast("timestamp").alias("exchange_ts"), "bid")
+
+
+def _stored(spark, path):
+    schema = store_jobs.with_day(spark.createDataFrame([], SCHEMA)).schema
+    rows = day_store.read_days(spark, path, schema).collect()
+    return sorted((r.isin, str(r.exchange_ts), r.bid) for r in rows)
+
+
+FIRST = [("A", "2025-01-02 10:00:00", 3.0), ("B", "2025-01-02 11:00:00", 4.0), ("A", "2025-01-03 10:00:00", 5.0), ("A", None, 6.0)]
+SECOND = [("A", "2025-01-02 10:00:00", 2.0), ("A", "2025-01-02 12:00:00", 7.0), ("A", None, 9.0)]
+MERGED = [("A", "2025-01-02 10:00:00", 2.0), ("A", "2025-01-02 12:00:00", 7.0), ("A", "2025-01-03 10:00:00", 5.0),
+          ("A", "None", 6.0), ("B", "2025-01-02 11:00:00", 4.0)]
+
+
+def test_merge_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "history")
+    assert _stored(spark, path) == []
+    store_jobs.upsert_history(spark, path, _rows(spark, *FIRST), [F.col("bid").asc()])
+    before = _stored(spark, path)
+    assert len(before) == len(FIRST)
+
+    write = DataFrameWriter.parquet
+
+    def stop_at_edition(self, target, *args, **kwargs):
+        if "/editions/" in target:
+            raise OSError("stopped")
+        return write(self, target, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stop_at_edition)
+        with pytest.raises(OSError):
+            store_jobs.upsert_history(spark, path, _rows(spark, *SECOND), [F.col("bid").asc()])
+    assert _stored(spark, path) == before
+    for _ in range(2):  # again after the stop, then once more
+        store_jobs.upsert_history(spark, path, _rows(spark, *SECOND), [F.col("bid").asc()])
+        assert _stored(spark, path) == MERGED
+
+
+def test_merge_writes_only_touched_days(spark, tmp_path):
+    path = str(tmp_path / "history")
+    store_jobs.upsert_history(spark, path, _rows(spark, *FIRST), [F.col("bid").asc()])
+    old = set(glob.glob(f"{path}/days/*/*"))
+    store_jobs.upsert_history(spark, path, _rows(spark, ("C", "2025-01-03 09:00:00", 1.0)), [F.col("bid").asc()])
+    new = set(glob.glob(f"{path}/days/*/ex_date=*")) - old
+    assert [n.rsplit("=", 1)[1] for n in new] == ["2025-01-03"]
+    assert len(_stored(spark, path)) == len(FIRST) + 1
+
+
+def test_equal_spreads_deviate_by_exactly_zero(spark, tmp_path):
+    """Made-up quotes with one spread over several days of unequal length."""
+    history = spark.range(0, 1000).select(
+        F.lit("A").alias("isin"),
+        F.timestamp_seconds(F.col("id") * F.col("id") + 1_700_000_000).alias("exchange_ts"),
+        F.lit(0.1).alias("spread_pct"),
+    )
+    path = str(tmp_path / "partials")
+    streaming.refresh_hourly_partials(store_jobs.with_day(history), path)
+    rows = streaming.hourly_from_partials(spark.read.parquet(path)).collect()
+    assert sum(r.n_observations for r in rows) == 1000
+    assert {(r.spread_pct_std, r.spread_pct_mean) for r in rows if r.n_observations > 1} == {(0.0, 0.1)}
