@@ -178,7 +178,10 @@ def collector_runs(pages: DataFrame, pause_seconds: float = 600.0) -> DataFrame:
     is_start = prev.isNull() | (seconds_between(prev, F.col("observed_ts")) > pause_seconds)
     rows = rows.withColumn("_start", F.when(is_start, F.col("observed_ts")))
     # Latest run start at or before each page: within the day, then earlier days.
-    w_run = Window.partitionBy("feed", "_day").orderBy("observed_ts").rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame includes all pages captured at the same time as the run's first.
+    w_run = Window.partitionBy("feed", "_day").orderBy("observed_ts").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     rows = rows.withColumn("_start_in_day", F.max("_start").over(w_run))
     day_starts = rows.groupBy("feed", "_day").agg(F.max("_start").alias("_day_start"))
     w_prior = Window.partitionBy("feed").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
