@@ -3,9 +3,10 @@
 A passage counts as repeated if a window of ``WINDOW`` words also starts elsewhere, in
 any document. Equal windows share an anchor, the smallest hash of the ``GRAM``-word
 runs in them. Neighbouring windows with one anchor travel together as a span, and only
-spans whose anchor occurs again are looked at further. They are dealt into shards by
-anchor. Each shard is indexed as a Burrows-Wheeler transform in a wavelet matrix, and
-backward search tells how often each span's windows occur.
+spans whose anchor occurs again, or that hold a window twice, are looked at further.
+They are dealt into shards by anchor. Each shard is indexed as a Burrows-Wheeler
+transform in a wavelet matrix, and backward search tells how often each span's windows
+occur.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.llm.words import byte_table, run_hashes, word_hashes
+from quotelab.llm.words import FACTOR, byte_table, run_hashes, word_hashes
 
 WINDOW = 35
 GRAM = 12
@@ -39,11 +40,12 @@ SPACES = byte_table(b"\t\n\x0b\x0c\r ")
 
 def find_spans(texts: list[str | None]) -> dict[str, np.ndarray]:
     """All windows of the texts as spans: the text's number, the first word, the number of
-    windows, the anchor and a hash of the words."""
+    windows, the anchor, a hash of the words and whether a window occurs twice in it."""
     hashes, bounds = word_hashes(texts, SPACES)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     if len(hashes) < WINDOW:
-        return dict.fromkeys(("text", "start", "size", "anchor", "content"), np.zeros(0, np.int64))
+        names = ("text", "start", "size", "anchor", "content", "twice")
+        return dict.fromkeys(names, np.zeros(0, np.int64))
     anchors = run_hashes(hashes, np.arange(len(hashes) - GRAM + 1), GRAM)
     width, reach = WINDOW - GRAM + 1, 1
     while reach < width:  # the smallest of ever longer stretches
@@ -58,12 +60,19 @@ def find_spans(texts: list[str | None]) -> dict[str, np.ndarray]:
     new[(np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))) % SPAN == 0] = True
     first = np.flatnonzero(new)
     size = np.diff(first, append=len(at))
+    # equal windows of one span have equal keys
+    span = np.repeat(np.arange(len(first)), size)
+    keys = run_hashes(hashes, at, WINDOW) + span.astype(np.uint64) * np.uint64(FACTOR)
+    order = np.argsort(keys)
+    twice = np.zeros(len(first), bool)
+    twice[span[order[1:][keys[order[1:]] == keys[order[:-1]]]]] = True
     return {
         "text": text[first],
         "start": at[first] - bounds[text[first]],
         "size": size,
         "anchor": anchors[first].view(np.int64),
         "content": run_hashes(hashes, at[first], size + WINDOW - 1).view(np.int64),
+        "twice": twice,
     }
 
 
@@ -169,6 +178,7 @@ def _list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "size": spans["size"].astype(np.int32),
                     "anchor": spans["anchor"],
                     "content": spans["content"],
+                    "twice": spans["twice"].astype(bool),
                 }
             )
 
@@ -260,10 +270,15 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.xxhash64(doc_id, text).alias("key"), F.col(text).alias("text"), F.col(doc_id).alias("doc_id")
     )
     spans = texts.select("key", "text").mapInArrow(
-        _list_spans, "key long, start int, size int, anchor long, content long"
+        _list_spans, "key long, start int, size int, anchor long, content long, twice boolean"
     )
-    crowds = spans.groupBy("anchor").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    shared = spans.join(crowds, "anchor")
+    crowds = (
+        spans.groupBy("anchor")
+        .agg(F.count("*").alias("crowd"), F.bool_or("twice").alias("twice"))
+        .where("crowd > 1 or twice")
+        .drop("twice")
+    )
+    shared = spans.drop("twice").join(crowds, "anchor")
     # equal spans are searched once, from the text that is first by key
     asked = (
         shared.groupBy("anchor", "content")

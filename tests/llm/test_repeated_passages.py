@@ -62,6 +62,17 @@ def test_matches_a_count_of_all_windows(spark):
     assert remove_repeated(docs.limit(0)).count() == 0
 
 
+def test_short_periodic_runs_repeat_within_one_document(spark):
+    texts = []
+    for length in range(34, 60):
+        for period in (1, 2, 5, 12, 23):
+            run = [f"p{length}x{period}y{i % period}" for i in range(length)]
+            texts.append(" ".join(["ahead", *run, f"end{length}x{period}"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: tuple(r)[1:] for r in remove_repeated(docs).collect()}
+    assert found == dict(enumerate(plain(texts)))
+
+
 def test_crowded_anchors_split_into_windows():
     texts = made_texts()
     spans = repeated_passages.find_spans(texts)
