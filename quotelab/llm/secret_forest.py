@@ -42,8 +42,13 @@ MASK = "[secret]"
 
 def findings(text: Column) -> Column:
     """An array with a struct for each candidate: ``word`` (its place, from 0),
-    ``candidate``, ``before`` (the two words ahead and what its own word begins with)
-    and ``after`` (the next word). A null text has none."""
+    ``candidate``, ``before`` and ``after``. A null text has none.
+
+    A word can hold several candidates, as in addresses, assignments and JSON without
+    spaces. ``before`` is the two words ahead and what the word begins with, or for later
+    candidates of a word, all from the long run before. ``after`` is all up to the end of
+    the next long run of the word, or for the last one the next word.
+    """
 
     def of_words(words: Column) -> Column:
         places = F.filter(
@@ -52,24 +57,43 @@ def findings(text: Column) -> Column:
             & F.get(words, i).rlike("[0-9]")
             & F.get(words, i).rlike(CANDIDATE),
         )
-        return F.transform(
+        parts = F.transform(
             places,
             lambda i: F.struct(
                 i.alias("word"),
-                F.regexp_extract(F.get(words, i), CANDIDATE, 0).alias("candidate"),
+                F.regexp_extract_all(F.get(words, i), F.lit(CANDIDATE), F.lit(0)).alias("runs"),
+                F.split(F.get(words, i), CANDIDATE).alias("gaps"),  # one more than runs
                 F.concat_ws(
                     " ",
                     F.get(words, F.greatest(i - 2, F.lit(-1))),
                     F.get(words, F.greatest(i - 1, F.lit(-1))),
-                    F.regexp_extract(F.get(words, i), rf"^(.*?){CANDIDATE}", 1),
+                    F.lit(""),
+                ).alias("ahead"),
+                F.coalesce(F.get(words, i + 1), F.lit("")).alias("next"),
+            ),
+        )
+        return F.flatten(F.transform(parts, of_word))
+
+    def of_word(part: Column) -> Column:
+        with_digits = F.filter(
+            F.sequence(F.lit(0), F.size(part.runs) - 1), lambda k: F.get(part.runs, k).rlike("[0-9]")
+        )
+        return F.transform(
+            with_digits,
+            lambda k: F.struct(
+                part.word.alias("word"),
+                F.get(part.runs, k).alias("candidate"),
+                F.concat(
+                    F.when(k == 0, part.ahead).otherwise(F.get(part.runs, k - 1)), F.get(part.gaps, k)
                 ).alias("before"),
-                F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"),
+                F.coalesce(
+                    F.concat(F.get(part.gaps, k + 1), F.get(part.runs, k + 1)), part.next
+                ).alias("after"),
             ),
         )
 
     words = F.split(F.coalesce(text, F.lit("")), r"\s+")
-    found = F.element_at(F.transform(F.array(words), of_words), 1)
-    return F.filter(found, lambda f: f.candidate.rlike("[0-9]"))
+    return F.element_at(F.transform(F.array(words), of_words), 1)
 
 
 def features(finding: Column) -> Column:
