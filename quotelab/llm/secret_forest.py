@@ -31,7 +31,7 @@ DICTIONARY = (
     "figure customer account number order invoice product user admin server client host mail "
     "http https www com org net html php json xml pdf jpg png data file path name type value"
 ).split()
-#: Documents from which findings are taken for training, about.
+#: Findings of each label taken for training, about.
 SAMPLE = 20_000
 TREES = 15
 DEPTH = 5
@@ -166,11 +166,12 @@ def _condition(lines: Iterator[str], x: Column) -> Column:
 
 
 def learn(docs: DataFrame, text: str = "text") -> Forest:
-    """A forest trained on findings in a bounded sample of the documents, labelled by
-    :func:`label_by_form`."""
-    sample = bounded_sample(docs.select(F.col(text).alias("text"), F.lit(1).alias("all")), SAMPLE, "all")
-    found = sample.select(F.explode(findings(F.col("text"))).alias("finding"))
-    return train_forest(found.withColumn("label", label_by_form(F.col("finding"))))
+    """A forest trained on a bounded sample of each label among the findings of all
+    documents, labelled by :func:`label_by_form`, so that rare credentials are learned too."""
+    found = docs.select(F.explode(findings(F.col(text))).alias("finding"))
+    return train_forest(
+        bounded_sample(found.withColumn("label", label_by_form(F.col("finding"))), SAMPLE, "label")
+    )
 
 
 def judged(text: Column, forest: Forest) -> Column:

@@ -43,3 +43,14 @@ def test_assigned_credentials_are_masked(spark):
     forms = ["aws_secret_access_key={}", "access_token={}", '{{"user_identifier":"x","token":"{}"}}']
     docs = spark.createDataFrame([(f.format(made_up(rng)),) for f in forms], "text string")
     assert masked(docs, forest) == [f.format("[secret]") for f in forms]
+
+
+def test_rare_credentials_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(secret_forest, "SAMPLE", 20)
+    rng = random.Random(3)
+    rows = [f"see page-{rng.randrange(10**9)}-example.html" for _ in range(5000)]
+    keys = [made_up(rng) for _ in range(3)]
+    rows[1000:1003] = [f"password: {k}" for k in keys]
+    docs = spark.createDataFrame([(t,) for t in rows], "text string")
+    text = masked(docs, secret_forest.learn(docs))
+    assert text == rows[:1000] + ["password: [secret]"] * 3 + rows[1003:]
