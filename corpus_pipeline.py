@@ -25,14 +25,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id (and of
-    those with one id, the first by content)."""
-    groups = simhash.near_duplicate_groups(docs)
-    # a group's representative has the group's id; null ids name groups of null ids only
-    chosen = groups.select("component_id").distinct()
-    firsts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("component_id")), "left_semi")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    return firsts.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+    """One document of each group of near copies: the one with the smallest id (null ids
+    come last), and of those with one id, the first by content."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = simhash.near_duplicate_groups(docs).groupBy("component").agg(F.min(place).alias("first"))
+    chosen = firsts.select(F.col("first.doc_id").alias("first_id"), "first.text_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    # rows equal in id and text are in one group
+    order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.xxhash64(*docs.columns))
+    return (
+        docs.join(chosen, same, "left_semi")
+        .withColumn("_place", F.row_number().over(order))
+        .where("_place = 1")
+        .drop("_place")
+    )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -106,7 +106,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by 4-word shingles and at most 4 differing bits."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

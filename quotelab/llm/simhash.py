@@ -53,17 +53,21 @@ def simhash(hashes: np.ndarray) -> int:
 
 
 def add_fingerprint(docs: DataFrame, doc_id: str, text: str, length: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document; a null text gives 0."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (long) of every document; a null text
+    has the fingerprint 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [simhash(shingle_hashes(t or "", length)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints, pa.int64())], names=["doc_id", "fingerprint"]
+                [batch.column(0), batch.column(2), pa.array(prints, pa.int64())],
+                names=["doc_id", "text_hash", "fingerprint"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    return docs.select(doc_id, text, F.xxhash64(text).alias("text_hash")).mapInArrow(
+        run, f"doc_id {kind}, text_hash long, fingerprint long"
+    )
 
 
 def block_masks(blocks: int, distance: int) -> list[int]:
@@ -168,14 +172,16 @@ def near_duplicate_groups(
     length: int = 4,
     distance: int = 4,
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
+    """``doc_id``, ``text_hash``, ``fingerprint`` (long), ``component_id`` and ``component``
+    of every document.
 
     Documents are linked when their fingerprints over ``length``-word shingles differ
     in at most ``distance`` bits; ``component_id`` is the smallest id reachable by
     links, the document's own included. Documents without words (null, empty) share
     the fingerprint 0 and are linked like any other. Equal texts have one fingerprint,
     so large groups of copies add no comparisons. A null id never names a component
-    unless all ids of the component are null.
+    unless all ids of the component are null. Components can share a null or repeated id;
+    ``component``, their smallest fingerprint, tells them apart.
     """
     printed = cut_lineage(add_fingerprint(docs, doc_id, text, length))
     prints = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
@@ -184,5 +190,7 @@ def near_duplicate_groups(
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")
     )
     names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    groups = grouped.join(names, "component").select("fingerprint", "component_id")
-    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = grouped.join(names, "component").select("fingerprint", "component_id", "component")
+    return printed.join(groups, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component_id", "component"
+    )
