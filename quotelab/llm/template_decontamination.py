@@ -2,9 +2,9 @@
 
 Numbers, names and units become typed placeholders, and windows of the resulting
 templates are joined by hash. For each document and question that share enough
-windows, the values behind the placeholders are compared: a copy with other numbers
-or names replaces each value by one value throughout. Only DataFrame operations are
-used.
+windows, the values behind the placeholders are compared at each place where the
+question may stand: a copy with other numbers or names replaces each value by one value
+throughout. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -82,7 +82,8 @@ def contaminated_documents(
     Returns ``doc_id``, ``text_hash`` (tells apart documents with one id), ``item_id``,
     ``coverage`` (share of the question's windows found), ``values`` (distinct
     placeholder values of the question), ``consistency`` (their share that maps to a
-    single value) and ``reparameterised`` (whether a value differs).
+    single value) and ``reparameterised`` (whether a value differs). If the document holds
+    the question more than once, they describe the place that agrees best.
 
     Questions with equal texts count as one, under their smallest id. Null and empty
     texts, on either side, match nothing. A question of fewer than five words is found
@@ -114,7 +115,7 @@ def contaminated_documents(
         .join(totals, "item")
         .withColumn("coverage", F.col("found") / F.col("windows"))
         .where(F.col("coverage") >= COVERAGE)
-        .drop("found", "windows")
+        .drop("found", "coverage")
     )
 
     both = (
@@ -129,25 +130,45 @@ def contaminated_documents(
         .withColumn("item_template", template(F.col("text")))
     )
     # the words are bound to w first, so that they aren't extracted anew for each place
-    pairs = F.expr(
+    held = F.expr(
         f"""transform(array(struct(doc_words, item_words, item_template)), w ->
-        array_distinct(filter(flatten(transform(matches, m -> transform(sequence(0, {WINDOW - 1}),
+        transform(matches, m -> struct(m.item_place, m.place - m.item_place as shift,
+        filter(transform(sequence(0, {WINDOW - 1}),
         o -> struct(get(w.item_template, m.item_place + o - 1) as kind,
                     get(w.item_words, m.item_place + o - 1) as asked,
-                    get(w.doc_words, m.place + o - 1) as held)))), p -> p.kind in ('0', '1', '2'))))[0]"""
+                    get(w.doc_words, m.place + o - 1) as held)), p -> p.kind in ('0', '1', '2')) as pairs)))[0]"""
     )
-    values = F.size(F.array_distinct(F.col("pairs.asked")))
-    return (
-        both.withColumn("pairs", pairs)
-        .select(
-            "doc_id",
-            "text_hash",
-            "item_id",
-            "coverage",
-            values.alias("values"),
-            F.when(values == 0, 1.0).otherwise(values / F.size("pairs")).alias("consistency"),
-            F.exists("pairs", lambda p: p.asked != p.held).alias("reparameterised"),
+    # The question may stand in a document more than once, with other values each time.
+    # Matches are judged by exact shift, in two overlapping series of stretches as long as
+    # the question (for copies with words more or less) and all together.
+    stretches = F.expr(
+        """array(struct(0 as kind, shift as number),
+        struct(1 as kind, cast(floor(shift / length) as int) as number),
+        struct(2 as kind, cast(floor((shift + length / 2) / length) as int) as number),
+        struct(3 as kind, 0 as number))"""
+    )
+    keys = ["doc_id", "text_hash", "item_id"]
+    judged = (
+        both.select(*keys, "windows", F.size("item_template").alias("length"), F.inline(held))
+        .withColumn("stretch", F.explode(stretches))
+        .groupBy(*keys, "windows", "stretch")
+        .agg(
+            F.count_distinct("item_place").alias("found"),
+            F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
         )
-        .where(F.col("consistency") >= CONSISTENCY)
-        .distinct()
     )
+    values = F.size(F.array_distinct(F.col("pairs.asked")))
+    passed = judged.select(
+        *keys,
+        (F.col("found") / F.col("windows")).alias("coverage"),
+        F.when(values == 0, 1.0).otherwise(values / F.size("pairs")).alias("consistency"),
+        (~F.exists("pairs", lambda p: p.asked != p.held)).alias("exact"),
+        values.alias("values"),
+    ).where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENCY))
+    best = passed.groupBy(*keys).agg(
+        F.max(F.struct("coverage", "consistency", "exact", "values")).alias("best")
+    )
+    leaks = best.select(
+        *keys, "best.coverage", "best.values", "best.consistency", (~F.col("best.exact")).alias("reparameterised")
+    )
+    return leaks
