@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, and windows of the resulting
 templates are joined by hash. For each document and question that share enough
 windows, the values behind the placeholders are compared at each place where the
 question may stand: a copy with other numbers or names replaces each value by one value
-throughout. Only DataFrame operations are used.
+throughout. Questions that are little but placeholders are found as exact copies. Only
+DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -87,7 +88,9 @@ def contaminated_documents(
 
     Questions with equal texts count as one, under their smallest id. Null and empty
     texts, on either side, match nothing. A question of fewer than five words is found
-    only as a whole document. Repeated documents give one row.
+    only as a whole document. Questions without a window that has two words besides
+    placeholders are found only as exact copies, and from three words on anywhere in a
+    document. Repeated documents give one row.
     """
     items = (
         questions.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
@@ -171,4 +174,66 @@ def contaminated_documents(
     leaks = best.select(
         *keys, "best.coverage", "best.values", "best.consistency", (~F.col("best.exact")).alias("reparameterised")
     )
-    return leaks
+    bare = items.join(asked.select("item").distinct(), "item", "left_anti").where(
+        F.size(words_of(F.col("text"))) > 0
+    )
+    if bare.isEmpty():
+        return leaks
+    return leaks.union(_exact_copies(texts, bare))
+
+
+def _exact_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold all words of a question in order, in any case, in the columns
+    of :func:`contaminated_documents`. Questions of one or two words must be the whole
+    document, as they occur by chance."""
+    words = words_of(F.lower("text"))
+    asked = (
+        items.withColumn("words", words)
+        .withColumn("length", F.size("words"))
+        .withColumn("width", F.least("length", F.lit(WINDOW)))
+    )
+    widths = [r.width for r in asked.select("width").distinct().collect()]
+
+    def windows(width: Column) -> Column:
+        """Places (from 1) and hashes of all runs of ``width`` words."""
+        return F.transform(
+            F.filter(
+                F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1))),
+                lambda i: i + width - 1 <= F.size("words"),
+            ),
+            lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("words", i, width)).alias("window")),
+        )
+
+    wanted = asked.select(
+        "item", "item_id", "length", "width", F.inline(windows(F.col("width")))
+    ).withColumnRenamed("place", "item_place")
+    held = (
+        texts.select("doc_id", "text_hash", words.alias("words"))
+        .withColumn("width", F.explode(F.array(*[F.lit(w) for w in widths])))
+        .select(
+            "doc_id", "text_hash", F.size("words").alias("doc_length"), "width",
+            F.inline(windows(F.col("width"))),
+        )
+    )
+    kinds = F.arrays_zip(template(F.col("text")).alias("kind"), words_of(F.col("text")).alias("word"))
+    values = items.select(
+        "item",
+        F.size(
+            F.array_distinct(F.transform(F.filter(kinds, lambda k: k.kind.isin("0", "1", "2")), lambda k: k.word))
+        ).alias("values"),
+    )
+    return (
+        held.join(wanted, ["width", "window"])
+        .where("length > 2 or doc_length = length")
+        .withColumn("shift", F.col("place") - F.col("item_place"))
+        .groupBy("doc_id", "text_hash", "item", "item_id", "length", "width", "shift")
+        .agg(F.count_distinct("item_place").alias("found"))
+        .where("found = length - width + 1")
+        .select("doc_id", "text_hash", "item", "item_id")
+        .distinct()
+        .join(values, "item")
+        .select(
+            "doc_id", "text_hash", "item_id", F.lit(1.0).alias("coverage"), "values",
+            F.lit(1.0).alias("consistency"), F.lit(False).alias("reparameterised"),
+        )
+    )

@@ -28,3 +28,19 @@ def test_each_place_of_a_question_is_judged_by_itself(spark):
         FILLER,
     ]
     assert leaks(spark, texts, [QUESTION]) == {(0, 0): False, (1, 0): False, (2, 0): True, (3, 0): False, (4, 0): True}
+
+
+def test_questions_of_placeholders_are_found_as_exact_copies(spark):
+    questions = ["What is 12 + 7", "Who Was The First King Of Spain", "3, 5, 8, 13, 21, 34", "Yes", "", "?!"]
+    texts = [
+        "What is 12 + 7",
+        f"{FILLER}Q: what is 12 + 7? A: 19",
+        "What is 12 + 8",
+        f"{FILLER}Who was the first king of Spain? {FILLER}",
+        "Go on with 3, 5, 8, 13, 21, 34 please",
+        "3, 5, 8, 13, 21, 35 and 5, 8, 13, 21, 34",
+        "Yes of course",
+        "yes",
+    ]
+    found = leaks(spark, texts, questions)
+    assert found == dict.fromkeys([(0, 0), (1, 0), (3, 1), (4, 2), (7, 3)], False)
