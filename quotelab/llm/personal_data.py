@@ -28,6 +28,18 @@ IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[ \t]*(?:no\.?|:)?[ \t]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+#: Lengths of account numbers by country code.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT", 26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/@]+")
 
 
@@ -55,6 +67,20 @@ def valid_iban(number: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def iban_end(found: str) -> int:
+    """Where the account number at the beginning of ``found`` ends, 0 if there is none.
+
+    Short upper-case words and numbers may follow it, so every space is a possible end.
+    The country's length decides, or for unknown countries the longest valid number.
+    """
+    length = IBAN_LENGTHS.get(found[:2])
+    ends = [len(found), *(i for i in reversed(range(len(found))) if found[i] == " ")]
+    for end in ends:
+        if length in (None, end - found.count(" ", 0, end)) and valid_iban(found[:end]):
+            return end
+    return 0
+
+
 def find_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) in code points, by start, then in the order of ``KINDS``.
 
@@ -97,9 +123,9 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
             if last >= done["login"] and (m := LOGIN.match(text, last + 1)):
                 found.append((last + 1, "login", m.end()))
                 done["login"] = m.end()
-        elif last >= done["iban"] and (m := IBAN.match(text, last + 1)) and valid_iban(m[1]):
-            found.append((m.start(1), "iban", m.end(1)))
-            done["iban"] = m.end(1)
+        elif last >= done["iban"] and (m := IBAN.match(text, last + 1)) and (size := iban_end(m[1])):
+            done["iban"] = m.start(1) + size
+            found.append((m.start(1), "iban", done["iban"]))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 

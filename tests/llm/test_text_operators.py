@@ -64,6 +64,17 @@ def test_personal_data_of_odd_rows(spark):
     assert kinds == {"iban", "login", "email"}
 
 
+@pytest.mark.parametrize("number", [
+    "ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "AT61 1904 3002 3457 3201",
+    "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947",
+])
+@pytest.mark.parametrize("after", ["", " BIC CAIXESBB", " BIC", " X", " 2024", " AB 12 CD", ", BIC", " bic"])
+def test_account_numbers_end_before_the_next_word(number, after):
+    # account numbers from public format examples
+    text = f"IBAN {number}{after}"
+    assert (5, "iban", 5 + len(number)) in find_spans(text)
+
+
 def test_tokens_match_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
