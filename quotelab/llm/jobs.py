@@ -18,6 +18,7 @@ from quotelab.llm import (
     feistel_shards,
     language_network,
     personal_data,
+    piece_bpe,
     repeated_passages,
     secret_forest,
     simhash,
@@ -153,3 +154,40 @@ def training_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Token counts and digests of the ids and of the decoded text of each document.
+
+    ``model`` is the path of a SentencePiece model; without it, the file
+    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names is used.
+    """
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = piece_bpe.encode_pieces(_table(spark, data_dir, "documents"), path)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document of :func:`periodic_runs.periodic_runs`: the number of runs, the run with
+    the most repeats (the first of equals), and digests of all runs and of the collapsed text."""
+    best = F.aggregate(
+        "runs",
+        F.get("runs", F.lit(0)),
+        lambda a, b: F.when(b.length * a.period > a.length * b.period, b).otherwise(a),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
