@@ -43,10 +43,24 @@ def page_time_to_utc(text: Column, tz: str = PAGE_TIME_ZONE) -> Column:
     resolves to the later, standard-time instant; a wall time skipped in spring
     moves forward by the length of the gap.
     """
-    wall = F.try_to_timestamp(text, F.lit(PAGE_TIME_PATTERN))
+    first, later = _instants(F.try_to_timestamp(text, F.lit(PAGE_TIME_PATTERN)), tz)
+    return F.coalesce(later, first)
+
+
+def labelled_time_to_utc(text: Column, tz: str = PAGE_TIME_ZONE) -> Column:
+    """Like :func:`page_time_to_utc`, but the text may also end in CEST. Of a wall time
+    that occurs twice, CEST names the earlier, summer-time instant."""
+    summer = F.endswith(text, F.lit(" CEST"))
+    as_page = F.when(summer, F.regexp_replace(text, "CEST$", "CET")).otherwise(text)
+    first, later = _instants(F.try_to_timestamp(as_page, F.lit(PAGE_TIME_PATTERN)), tz)
+    return F.when(summer, first).otherwise(F.coalesce(later, first))
+
+
+def _instants(wall: Column, tz: str) -> tuple[Column, Column]:
+    """The first instant that a wall time names, and the second if it occurs twice."""
     first = F.to_utc_timestamp(wall, tz)
     later = F.timestamp_micros(F.unix_micros(first) + F.lit(_HOUR_MICROS))
-    return F.when(F.from_utc_timestamp(later, tz) == wall, later).otherwise(first)
+    return first, F.when(F.from_utc_timestamp(later, tz) == wall, later)
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelab.functions.spreads import with_spreads
-from quotelab.functions.timefmt import seconds_between
+from quotelab.functions.timefmt import local_date, seconds_between
 from quotelab.operators.extract import page_text, typed_pairs, with_quote_fields
+from quotelab.operators.joins import with_instrument, within_sessions
 from quotelab.schemas import QUOTE_COLUMNS
 
 FEED_SHIFT = 40  # seq div 2^40 names the capture feed
@@ -84,6 +85,19 @@ def quote_records(pages: DataFrame) -> DataFrame:
     return quotes_from_fields(parsed)
 
 
+def ingest_quotes(pages: DataFrame, instruments: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Batch or streaming pages -> typed quotes of tracked instruments captured
+    during their venue's session, with capture_date = venue-local date of the
+    capture. Stateless.
+
+    Status, instrument and session filters run before the HTML pass, so only
+    pages that can become quotes are parsed."""
+    tracked = with_instrument(pages.where(usable(F.col("http_status"))), instruments, "mic", "tz")
+    parsed = page_fields(within_sessions(tracked, sessions, "observed_ts"), keep=("tz",))
+    dated = parsed.withColumn("capture_date", local_date(F.col("observed_ts"), F.col("tz")))
+    return quotes_from_fields(dated, extra=("capture_date",))
+
+
 def label_pairs(pages: DataFrame) -> DataFrame:
     """One row per label/value pair of every page body, numbered from 1 in
     document order, with the side the label names and whether the value is a
@@ -159,37 +173,42 @@ def late_pages(pages: DataFrame, late_seconds: float = 60.0, block_bits: int = 1
 
 
 def collector_runs(pages: DataFrame, pause_seconds: float = 600.0) -> DataFrame:
-    """Runs of each capture feed separated by pauses over ``pause_seconds``.
-
-    Pages are ordered per (feed, UTC day); the gap before each day's first
-    page is taken from the previous day's last page (small per-day table).
-    A run is identified by its start time, carried forward by a running max
-    within the day plus the latest start of earlier days."""
+    """Runs of each capture feed separated by pauses over ``pause_seconds``, which must be
+    at least 60.
+
+    Pages of one clock minute are under a minute apart, so they are first reduced to one
+    row per feed and minute; the windows then hold at most a minute's row for each minute of
+    a day, and a day's row for each day. A run is identified by its start time, carried
+    forward by a running max within the day plus the latest start of earlier days."""
+    if pause_seconds < 60:
+        raise ValueError("runs are found per clock minute; use pause_seconds >= 60")
     rows = pages.select(
-        feed(F.col("seq")).alias("feed"), "observed_ts", "http_status", "isin"
-    ).withColumn("_day", F.to_date("observed_ts"))
-    w_day = Window.partitionBy("feed", "_day").orderBy("observed_ts")
-    rows = rows.withColumn("_prev", F.lag("observed_ts").over(w_day))
-    per_day = rows.groupBy("feed", "_day").agg(F.max("observed_ts").alias("_last"))
+        feed(F.col("seq")).alias("feed"), "observed_ts", "http_status", "isin",
+        F.date_trunc("minute", "observed_ts").alias("_minute"),
+    )
+    minutes = rows.groupBy("feed", "_minute").agg(
+        F.min("observed_ts").alias("_first"), F.max("observed_ts").alias("_last")
+    ).withColumn("_day", F.to_date("_minute"))
+    w_day = Window.partitionBy("feed", "_day").orderBy("_minute")
     w_days = Window.partitionBy("feed").orderBy("_day")
-    per_day = per_day.withColumn("_prev_day_last", F.lag("_last").over(w_days))
-    rows = rows.join(per_day.select("feed", "_day", "_prev_day_last"), ["feed", "_day"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    is_start = prev.isNull() | (seconds_between(prev, F.col("observed_ts")) > pause_seconds)
-    rows = rows.withColumn("_start", F.when(is_start, F.col("observed_ts")))
-    # Latest run start at or before each page: within the day, then earlier days.
-    # A range frame includes all pages captured at the same time as the run's first.
-    w_run = Window.partitionBy("feed", "_day").orderBy("observed_ts").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
+    per_day = minutes.groupBy("feed", "_day").agg(F.max("_last").alias("_day_last")).withColumn(
+        "_before", F.lag("_day_last").over(w_days)
+    )
+    minutes = minutes.withColumn("_prev", F.lag("_last").over(w_day)).join(
+        per_day.select("feed", "_day", "_before"), ["feed", "_day"]
+    )
+    prev = F.coalesce("_prev", "_before")
+    is_start = prev.isNull() | (seconds_between(prev, F.col("_first")) > pause_seconds)
+    minutes = minutes.withColumn("_start", F.when(is_start, F.col("_first")))
+    starts = minutes.groupBy("feed", "_day").agg(F.max("_start").alias("_day_start")).withColumn(
+        "_prior", F.max("_day_start").over(w_days.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    minutes = minutes.withColumn("_in_day", F.max("_start").over(w_day)).join(
+        starts.select("feed", "_day", "_prior"), ["feed", "_day"]
     )
-    rows = rows.withColumn("_start_in_day", F.max("_start").over(w_run))
-    day_starts = rows.groupBy("feed", "_day").agg(F.max("_start").alias("_day_start"))
-    w_prior = Window.partitionBy("feed").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_starts = day_starts.withColumn("_prior_start", F.max("_day_start").over(w_prior))
-    rows = rows.join(day_starts.select("feed", "_day", "_prior_start"), ["feed", "_day"], "left")
-    rows = rows.withColumn("run_start", F.coalesce(F.col("_start_in_day"), F.col("_prior_start")))
+    runs = minutes.select("feed", "_minute", F.coalesce("_in_day", "_prior").alias("run_start"))
     ok = F.col("http_status").between(200, 399)
-    return rows.groupBy("feed", "run_start").agg(
+    return rows.join(runs, ["feed", "_minute"]).groupBy("feed", "run_start").agg(
         F.max("observed_ts").alias("run_end"),
         F.count(F.lit(1)).alias("n_pages"),
         F.count(F.when(ok, 1)).alias("n_ok"),

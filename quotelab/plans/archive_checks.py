@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelab.functions.spreads import midprice, spread_abs, spread_pct
-from quotelab.functions.text import parse_number, strip_ws
+from quotelab.functions.text import collapse_ws, parse_number, strip_ws
 from quotelab.functions.timefmt import (
     iso_to_utc,
+    labelled_time_to_utc,
     local_iso_text,
     page_time_to_utc,
     seconds_between,
@@ -23,7 +24,7 @@ from quotelab.functions.timefmt import (
 from quotelab.operators.joins import tracked_only
 from quotelab.plans.venue_jobs import page_ingest_rows
 from quotelab.session import output_path, use_utc
-from quotelab.sources.archive import typed_lines
+from quotelab.sources.archive import typed_fields, typed_lines
 from quotelab.sources.tables import read_archive, read_instruments
 
 
@@ -32,9 +33,10 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, data_dir)
 
 
-def _distinct_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed archive lines with copies of a line collapsed."""
-    return typed_lines(_archive(spark, data_dir).distinct())
+def _distinct_typed(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Typed archive lines with copies of a line collapsed. Name the typed columns you need
+    besides ``file_path`` and ``line_no``: fewer and shorter ones are shuffled."""
+    return typed_lines(_archive(spark, data_dir)).select("file_path", "line_no", *cols).distinct()
 
 
 def archive_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +58,12 @@ def clock_step_detection(spark: SparkSession, data_dir: str, block_bits: int = 1
     last capture time of each block (a small table) gives every block the
     last time of the blocks before it, and a window inside the block does the
     rest, so a very large file never has to fit in one task."""
-    rows = _distinct_typed(spark, data_dir).select(
-        "file_path", "line_no", "observed_ts", F.shiftright("line_no", block_bits).alias("_blk")
-    )
+    return clock_steps(_distinct_typed(spark, data_dir, "observed_ts"), block_bits)
+
+
+def clock_steps(lines: DataFrame, block_bits: int = 12) -> DataFrame:
+    """Clock steps among distinct lines (file_path, line_no, observed_ts)."""
+    rows = lines.withColumn("_blk", F.shiftright("line_no", block_bits))
     timed_rows = rows.where(F.col("observed_ts").isNotNull())
     block_last = timed_rows.groupBy("file_path", "_blk").agg(
         F.max_by("observed_ts", "line_no").alias("_blast")
@@ -82,7 +87,8 @@ def clock_step_detection(spark: SparkSession, data_dir: str, block_bits: int = 1
 
 def stale_exchange_times(spark: SparkSession, data_dir: str, min_span_seconds: float = 300.0) -> DataFrame:
     """Exchange times that stayed on the page for over five minutes of captures."""
-    rows = tracked_only(_distinct_typed(spark, data_dir), read_instruments(spark, data_dir))
+    lines = _distinct_typed(spark, data_dir, "isin", "observed_ts", "exchange_ts")
+    rows = tracked_only(lines, read_instruments(spark, data_dir))
     g = (
         rows.where(F.col("exchange_ts").isNotNull())
         .groupBy("isin", "exchange_ts")
@@ -100,7 +106,8 @@ def spread_recompute_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose stored midprice or spreads are missing or differ from the
     values recomputed from bid and ask by more than one unit in the last
     decimal (ties rounded either way pass)."""
-    rows = _distinct_typed(spark, data_dir).where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
+    fields = ("bid", "ask", "midprice", "spread_abs", "spread_pct")
+    rows = _distinct_typed(spark, data_dir, *fields).where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
     b, a = F.col("bid"), F.col("ask")
     checks = [("midprice", midprice(b, a), 6), ("spread_abs", spread_abs(b, a), 6), ("spread_pct", spread_pct(b, a), 4)]
     items = F.array(
@@ -128,7 +135,8 @@ def spread_recompute_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument and UTC day: exchange minutes stored by several lines,
     by several collectors, or with differing prices."""
-    rows = tracked_only(_distinct_typed(spark, data_dir), read_instruments(spark, data_dir))
+    lines = _distinct_typed(spark, data_dir, "isin", "exchange_ts", "bid", "ask")
+    rows = tracked_only(lines, read_instruments(spark, data_dir))
     rows = rows.where(F.col("exchange_ts").isNotNull() & F.col("bid").isNotNull() & F.col("ask").isNotNull())
     rows = rows.withColumn("collector", F.substring_index("file_path", "/", 1))
     per_min = rows.groupBy("isin", "exchange_ts").agg(
@@ -183,16 +191,111 @@ def line_reasons(archive: DataFrame, instruments: DataFrame) -> DataFrame:
 def archive_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside archive lines that cannot enter the history, with the reason.
 
-    Writes the quarantined lines and the valid lines (unchanged) to their own
-    tables and returns the quarantine."""
-    checked = line_reasons(_archive(spark, data_dir), read_instruments(spark, data_dir)).persist()
-    try:
-        bad_path = output_path(spark, "archive_quarantine")
-        checked.where(F.col("reason").isNotNull()).write.parquet(bad_path)
-        checked.where(F.col("reason").isNull()).drop("reason").write.parquet(output_path(spark, "archive_valid"))
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(bad_path).select("file_path", "line_no", "isin", "reason")
+    Writes all lines once, unchanged, to a table partitioned by whether they are valid,
+    and returns the others."""
+    checked = line_reasons(_archive(spark, data_dir), read_instruments(spark, data_dir))
+    path = output_path(spark, "archive_checked")
+    checked.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(path)
+    schema = "file_path string, line_no long, isin string, reason string, valid boolean"
+    return spark.read.schema(schema).parquet(path).where("not valid").drop("valid")
+
+
+def repaired_lines(archive: DataFrame) -> DataFrame:
+    """Typed archive lines with missing exchange times and spreads filled in where the line
+    still tells them; one row per (file_path, line_no).
+
+    Exchange times in page form ('2/4/2026 - 17:40 CET' or CEST) are read as Paris wall
+    time. Spread fields that are missing are computed from bid and ask. Values that are
+    there stay as they are, and ``last`` is never filled in."""
+    text = archive.dropDuplicates(["file_path", "line_no"])
+    typed = text.select("file_path", "line_no", *typed_fields(text), "timestamp_euronext")
+    made = {
+        "exchange_ts": labelled_time_to_utc(collapse_ws(F.col("timestamp_euronext"))),
+        "midprice": midprice(F.col("bid"), F.col("ask")),
+        "spread_abs": spread_abs(F.col("bid"), F.col("ask")),
+        "spread_pct": spread_pct(F.col("bid"), F.col("ask")),
+    }
+    filled = {c: F.col(c).isNull() & value.isNotNull() for c, value in made.items()}
+    return typed.select(
+        "file_path", "line_no", "isin", "observed_ts",
+        *[F.coalesce(F.col(c), made[c]).alias(c) if c in made else c
+          for c in ("exchange_ts", "bid", "ask", "last", "midprice", "spread_abs", "spread_pct")],
+        filled["exchange_ts"].alias("time_repaired"),
+        (filled["midprice"] | filled["spread_abs"] | filled["spread_pct"]).alias("spread_repaired"),
+    )
+
+
+def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild damaged archive lines in a table of their own; the archive stays as it is."""
+    path = output_path(spark, "archive_repaired")
+    repaired = repaired_lines(_archive(spark, data_dir))
+    repaired.write.parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
+def scorecard(archive: DataFrame) -> DataFrame:
+    """Volume, faults and unique contribution of each collector per UTC day of capture.
+
+    The parts are aggregated on their own and put side by side by a last aggregation, so
+    that lines without a capture time stay together under a null date."""
+    fields = ["isin", "observed_ts", "exchange_ts", "midprice", "spread_abs", "spread_pct"]
+    copies = (
+        typed_lines(archive)
+        .groupBy("file_path", "line_no")
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*fields)).alias("line"))
+    )
+    lines = copies.select(
+        "file_path", "line_no", "copies", "line.*",
+        F.substring_index("file_path", "/", 1).alias("collector"), F.to_date("line.observed_ts").alias("date"),
+    )
+    cut = F.col("midprice").isNull() | F.col("spread_abs").isNull() | F.col("spread_pct").isNull()
+    counts = lines.groupBy("collector", "date").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.col("copies") - 1).alias("n_repeated"),
+        F.count_distinct("isin").alias("n_isins"),
+        F.count_if(F.col("exchange_ts").isNull()).alias("n_untimed"),
+        F.count_if(cut).alias("n_cut"),
+    )
+    steps = clock_steps(lines.select("file_path", "line_no", "observed_ts")).groupBy(
+        F.substring_index("file_path", "/", 1).alias("collector"), F.to_date("observed_ts").alias("date")
+    ).agg(F.count("*").alias("n_clock_steps"))
+
+    # pauses within each minute, then between the minutes of a day
+    minute = F.date_trunc("minute", "observed_ts")
+    in_minute = Window.partitionBy("collector", minute).orderBy("observed_ts")
+    of_day = Window.partitionBy("collector", "date").orderBy("minute")
+    within = lines.where("observed_ts is not null").select(
+        "collector", "date", "observed_ts", minute.alias("minute"),
+        seconds_between(F.lag("observed_ts").over(in_minute), F.col("observed_ts")).alias("pause"),
+    )
+    minutes = within.groupBy("collector", "date", "minute").agg(
+        F.min("observed_ts").alias("first"), F.max("observed_ts").alias("last"), F.max("pause").alias("pause")
+    )
+    between = seconds_between(F.lag("last").over(of_day), F.col("first"))
+    pauses = minutes.select("collector", "date", F.greatest("pause", between).alias("pause")).groupBy(
+        "collector", "date"
+    ).agg(F.max("pause").alias("longest_pause_s"))
+
+    keys = lines.where("exchange_ts is not null").groupBy("isin", "exchange_ts").agg(
+        F.min("collector").alias("collector"), F.max("collector").alias("other"),
+        F.collect_set(F.struct("date")).alias("dates"),
+    )
+    alone = keys.where("collector = other").select("collector", F.inline("dates")).groupBy(
+        "collector", "date"
+    ).agg(F.count("*").alias("n_only_here"))
+
+    parts = counts
+    for part in (steps, pauses, alone):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    columns = ("n_lines", "n_repeated", "n_isins", "n_untimed", "n_cut", "n_clock_steps", "longest_pause_s", "n_only_here")
+    return parts.groupBy("collector", "date").agg(
+        *[F.max(c).alias(c) if c == "longest_pause_s" else F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]
+    )
+
+
+def collector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the archive's collectors day by day."""
+    return scorecard(_archive(spark, data_dir))
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,9 +306,7 @@ def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture and exchange time text read as UTC instants, one row per line."""
-    return _distinct_typed(spark, data_dir).select(
-        "file_path", "line_no", "observed_ts", "exchange_ts", "exchange_ts_raw"
-    )
+    return _distinct_typed(spark, data_dir, "observed_ts", "exchange_ts", "exchange_ts_raw")
 
 
 def parse_exchange_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelab.operators import analytics, distribution, history, stats
+from quotelab.operators import analytics, distribution, history, stats, studies
 from quotelab.operators.profiles import cluster_profiles, hourly_profiles
 from quotelab.functions.timefmt import utc_date, utc_hour
 from quotelab.operators.joins import with_instrument
 from quotelab.session import use_utc
-from quotelab.sources.tables import read_archive, read_instruments
+from quotelab.sources.tables import read_archive, read_instruments, read_sessions
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,3 +297,31 @@ FROM (
   WINDOW w AS (PARTITION BY isin ORDER BY exchange_ts))
 WHERE prev_mid IS NOT NULL AND prev_mid <> 0 AND abs(mid / prev_mid - 1) > 0.02
 """
+
+
+# ----------------------------------------------------------------- studies
+
+
+def _timed_spreads(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """History rows with an exchange time and a spread, and instrument columns."""
+    return history.timed(_history_with(spark, data_dir, *cols)).where("spread_pct is not null")
+
+
+def time_weighted_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean spread per instrument and session, each quote weighted by how long it held."""
+    return studies.time_weighted_spreads(_timed_spreads(spark, data_dir, "mic"), read_sessions(spark, data_dir))
+
+
+def spread_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an instrument's mean spread leaves the band of its 20 days before."""
+    return studies.days_outside_band(daily_stats(spark, data_dir))
+
+
+def cheapest_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading in the recently cheapest local hour would have cost per instrument."""
+    return studies.cheapest_hour_backtest(_timed_spreads(spark, data_dir, "tz"))
+
+
+def spread_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly spreads of the last 20 days, forecast from the days before them."""
+    return studies.spread_forecast(_timed_spreads(spark, data_dir, "tz"))

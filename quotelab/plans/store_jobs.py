@@ -1,23 +1,19 @@
 """Jobs that build and maintain stored tables: the archive history, the page
-quote store, upserts into the history, CSV exports and the report bundles.
+quote store, merged histories, CSV exports and the report bundles.
 
-Tables are Parquet folders under the shared output folder, partitioned so that
-maintenance touches only what changed:
+Tables are Parquet folders under the shared output folder:
 
-- the page quote store by (isin, capture_date);
-- upserted histories by (isin, exchange month), so every candidate row of an
-  (isin, exchange_ts) key lives in one partition and a merge rewrites only the
-  partitions its new rows touch (dynamic partition overwrite);
+- the archive history and the page quote store by (isin, capture_date);
+- merged histories by batch and exchange date (``quotelab.sources.batches``): a merge
+  adds a batch, and readers choose among the quotes of a minute;
 - exported statistics by isin, so re-exporting an instrument replaces only
   its files.
-
-Merges cut lineage with a reliable checkpoint before overwriting, so a lost
-executor recomputes from the checkpoint and a partition is never read and
-replaced by the same plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,11 +30,13 @@ from quotelab.operators.history import (
     first_per_minute,
     tracked_lines,
 )
+from quotelab.operators.pages import ingest_quotes
 from quotelab.plans.venue_jobs import page_ingest_rows
-from quotelab.session import cut_lineage, output_path, use_utc
-from quotelab.sources import day_store
+from quotelab.session import cut_lineage, output_path, setting, use_utc
+from quotelab.sources import batches
 from quotelab.sources.archive import typed_fields
-from quotelab.sources.tables import read_archive, read_instruments, read_quote_csv
+from quotelab.sources.quote_csv import append_quote_csv, read_quote_csv
+from quotelab.sources.tables import read_archive, read_instruments, read_pages, read_sessions
 
 PAGE_STORE_PARTITIONS = ("isin", "capture_date")
 
@@ -52,6 +50,13 @@ def for_write(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(*cols) if df.isStreaming else df.hint("rebalance", *cols)
 
 
+def write_by_instrument_day(df: DataFrame, path: str, mode: str) -> None:
+    """Write quotes partitioned by isin and capture_date. These are many small files, so
+    writers are kept busy by their number rather than their size."""
+    with setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+        for_write(df, *PAGE_STORE_PARTITIONS).write.mode(mode).partitionBy(*PAGE_STORE_PARTITIONS).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with a fixed schema (partition columns typed as
     declared, never inferred from folder names)."""
@@ -70,16 +75,13 @@ def require_rows(df: DataFrame, what: str) -> None:
 def archive_import_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Type the archive, keep tracked instruments, keep the first line per
     (isin, exchange_ts) and write the history partitioned by isin and
-    capture_date. Fails on an empty archive. Returns the written rows (from
-    the checkpoint the write was made from, which saves listing the table)."""
+    capture_date. Fails on an empty archive. Returns the written table."""
     use_utc(spark)
     archive = read_archive(spark, data_dir)
     require_rows(archive, "quote archive")
-    hist = cut_lineage(archive_history(archive, read_instruments(spark, data_dir)))
-    for_write(hist, *PAGE_STORE_PARTITIONS).write.mode("errorifexists").partitionBy(
-        *PAGE_STORE_PARTITIONS
-    ).parquet(path)
-    return hist
+    hist = archive_history(archive, read_instruments(spark, data_dir))
+    write_by_instrument_day(hist, path, "errorifexists")
+    return read_table(spark, path, hist.schema).select(hist.columns)
 
 
 def archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +94,15 @@ def archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_to_store(quotes: DataFrame, path: str) -> None:
     """Append typed quotes to the store partitioned by isin and capture_date."""
-    for_write(quotes, *PAGE_STORE_PARTITIONS).write.mode("append").partitionBy(*PAGE_STORE_PARTITIONS).parquet(path)
+    write_by_instrument_day(quotes, path, "append")
 
 
 def page_ingest_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Extract quotes of tracked instruments captured in session and append
-    them to the store at ``path``. Returns the appended rows."""
-    rows = cut_lineage(page_ingest_rows(spark, data_dir))
+    them to the store at ``path``. Returns the store."""
+    rows = page_ingest_rows(spark, data_dir)
     append_to_store(rows, path)
-    return rows
+    return read_table(spark, path, rows.schema).select(rows.columns)
 
 
 def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,102 +168,74 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------- upserts
-
-
-def upsert_history(spark: SparkSession, path: str, new_rows: DataFrame, order: list) -> None:
-    """Upsert ``new_rows`` into the history table at ``path``, keeping one
-    row per (isin, exchange_ts) chosen by ``order`` among the stored and new
-    rows (NULL exchange_ts forms one group per isin).
-
-    Only the exchange dates that the new rows touch are read and rewritten,
-    and a stop midway leaves the table as it was. Re-running with the same
-    rows changes nothing. ``new_rows`` is read twice, so pass rows that have
-    been materialised.
-    """
-    new_rows = with_day(new_rows)
-    days = day_store.days_of(new_rows)
-    stored = day_store.read_days(spark, path, new_rows.schema, days)
-    merged = first_per_key(stored.unionByName(new_rows), ["isin", "exchange_ts"], order)
-    day_store.replace_days(merged, days, path)
+# ----------------------------------------------------------------- merged histories
 
 
 def with_day(rows: DataFrame) -> DataFrame:
-    """Add the UTC exchange date by which the history is stored."""
-    return rows.withColumn(day_store.DAY, F.to_date("exchange_ts"))
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Add the UTC exchange date by which merged histories are stored."""
+    return rows.withColumn(batches.DAY, F.to_date("exchange_ts"))
 
 
 def quote_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert page quotes into the archive-derived history: per (isin,
+    """Merge page quotes into the archive-derived history: per (isin,
     exchange_ts) the earliest capture wins, the archive row on a tie, then the
     smaller seq. Merging the same pages again changes nothing."""
     use_utc(spark)
     path = output_path(spark, "merged_history")
-    cols = ["isin", "exchange_ts", "observed_ts", "bid", "ask", "spread_pct", "source", "seq", "_rank"]
-    archive = archive_history(read_archive(spark, data_dir), read_instruments(spark, data_dir)).select(
-        "isin", "exchange_ts", "observed_ts", "bid", "ask", "spread_pct",
-        F.lit("archive").alias("source"), F.lit(None).cast("long").alias("seq"), F.lit(0).alias("_rank"),
-    )
-    order = [F.col("observed_ts").asc_nulls_last(), F.col("_rank").asc(), F.col("seq").asc_nulls_first()]
-    upsert_history(spark, path, cut_lineage(archive.select(*cols)), order)
-    pages = page_ingest_rows(spark, data_dir).select(
-        "isin", "exchange_ts", "observed_ts", "bid", "ask", "spread_pct",
-        F.lit("pages").alias("source"), "seq", F.lit(1).alias("_rank"),
-    )
-    upsert_history(spark, path, cut_lineage(pages.select(*cols)), order)
-    return day_store.read_days(spark, path, with_day(archive.select(*cols)).schema).select(*cols[:-1])
+    cols = ["isin", "exchange_ts", "observed_ts", "bid", "ask", "spread_pct", "source", "seq"]
+    archive = archive_history(read_archive(spark, data_dir), read_instruments(spark, data_dir))
+    archive = archive.withColumns({"source": F.lit("archive"), "seq": F.lit(None).cast("long")}).select(cols)
+    batches.write_batch(with_day(archive), path, 0)
+    pages = page_ingest_rows(spark, data_dir).withColumn("source", F.lit("pages")).select(cols)
+    batches.write_batch(with_day(first_per_minute(pages, CAPTURE_ORDER)), path, 1)
+    order = [F.col("observed_ts").asc_nulls_last(), F.col("source"), F.col("seq").asc_nulls_first()]
+    rows = batches.read_batches(spark, path, archive.schema)
+    return first_per_key(rows, ["isin", "exchange_ts"], order).select(cols)
 
 
 def imported_files(spark: SparkSession, log_path: str) -> DataFrame:
     """The durable log of imported archive files (file_path, batch)."""
-    if not _table_exists(spark, log_path):
+    if not batches.path_exists(spark, log_path):
         return spark.createDataFrame([], "file_path string, batch long")
     return spark.read.schema("file_path string, batch long").parquet(log_path)
 
 
 def import_archive_batch(spark: SparkSession, archive: DataFrame, instruments: DataFrame,
-                         history_path: str, log_path: str, batches: int) -> bool:
+                         history_path: str, log_path: str, parts: int) -> bool:
     """Import the next batch of archive files that are not in the log.
 
-    Files are assigned to ``batches`` buckets by a hash of their path; one run
-    imports the lowest bucket that still has unimported files, upserts its
-    lines into the history (first line per key in (file_path, line_no)
-    order) and then records the files in the log. A stop between the two
-    steps only makes the next run upsert the same lines again, which changes
-    nothing. Returns False when no file was left."""
-    bucket = F.pmod(F.xxhash64("file_path"), F.lit(batches))
-    files = archive.select("file_path").distinct().withColumn("batch", bucket)
-    pending = files.join(imported_files(spark, log_path), "file_path", "left_anti")
-    nxt = pending.agg(F.min("batch")).first()[0]
-    if nxt is None:
+    Files are dealt into ``parts`` groups by a hash of their path; one run
+    imports the lowest group that still has unimported files as the history's next batch
+    and then records the files in the log. A stop between the two steps only makes the next
+    run write the same batch again. Returns False when no file was left."""
+    done = imported_files(spark, log_path)
+    group = F.pmod(F.xxhash64("file_path"), F.lit(parts))
+    files = archive.select("file_path").distinct().withColumn("group", group)
+    pending = files.join(done, "file_path", "left_anti")
+    lowest = pending.agg(F.min("group")).first()[0]
+    if lowest is None:
         return False
-    todo = (pending.where(F.col("batch") == nxt).select("file_path"))
+    number = done.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    todo = cut_lineage(pending.where(F.col("group") == lowest).select("file_path"))
     lines = tracked_lines(archive.join(todo, "file_path", "left_semi"), instruments)
-    rows = cut_lineage(lines.select(*schemas.HISTORY_COLUMNS))
-    upsert_history(spark, history_path, rows, [F.col(c) for c in ARCHIVE_ORDER])
-    pending.where(F.col("batch") == nxt).write.mode("append").parquet(log_path)
+    rows = first_per_minute(lines, ARCHIVE_ORDER).select(*schemas.HISTORY_COLUMNS)
+    batches.write_batch(with_day(rows), history_path, number)
+    todo.write.mode("overwrite").parquet(f"{log_path}/batch={number}")
     return True
 
 
-def incremental_archive_import(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Import the archive file batch by file batch until no file is left; the
+def incremental_archive_import(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """Import the archive batch by batch until no file is left; the
     history then equals the one-shot import."""
     use_utc(spark)
     root = output_path(spark, "incremental_import")
     history_path, log_path = f"{root}/history", f"{root}/imported_files"
     archive = read_archive(spark, data_dir)
     instruments = read_instruments(spark, data_dir)
-    while import_archive_batch(spark, archive, instruments, history_path, log_path, batches):
+    while import_archive_batch(spark, archive, instruments, history_path, log_path, parts):
         pass
-    schema = with_day(archive_history(archive, instruments).select(*schemas.HISTORY_COLUMNS)).schema
-    return day_store.read_days(spark, history_path, schema).select(*schemas.HISTORY_COLUMNS)
+    rows = batches.read_batches(spark, history_path, archive_history(archive, instruments).schema)
+    return first_per_minute(rows, ARCHIVE_ORDER).select(*schemas.HISTORY_COLUMNS)
 
 
 # ----------------------------------------------------------------- statistics tables
@@ -435,36 +409,58 @@ def quote_csv_lines(quotes: DataFrame) -> DataFrame:
     )
 
 
-def write_quote_csv(lines: DataFrame, path: str) -> None:
-    """One CSV file per (isin, capture_date) folder with a single header;
-    lines ordered by capture time, then seq. A later append adds a new file
-    with its own header instead of repeating one inside a file."""
-    (
-        lines.repartition("isin", "capture_date")
-        .sortWithinPartitions("isin", "capture_date", "observed_ts", "seq")
-        .select(*schemas.CSV_FIELDS, F.col("isin").alias("_isin"), "capture_date")
-        .write.mode("append")
-        .option("header", True)
-        .partitionBy("_isin", "capture_date")
-        .csv(path)
-    )
-
-
 def quote_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ingested page quotes as collector CSV files and return the
-    written lines."""
+    """Write ingested page quotes as collector CSV files, one per instrument and
+    date, and return the written lines."""
     lines = cut_lineage(quote_csv_lines(page_ingest_rows(spark, data_dir)))
-    write_quote_csv(lines, output_path(spark, "quote_csv"))
+    append_quote_csv(lines, output_path(spark, "quote_csv"), "export")
     return lines.drop("observed_ts", "capture_date")
 
 
-
 def quote_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ingested page quotes in the collector CSV layout, then scan the
-    files back with a fixed text schema and type them like archive lines:
-    one row per CSV line with the file it came from."""
+    """Write ingested page quotes in the collector CSV layout, then read the
+    files back and type them like archive lines: one row per CSV line with the file it
+    came from."""
     use_utc(spark)
     root = output_path(spark, "quote_csv_scan")
-    write_quote_csv(cut_lineage(quote_csv_lines(page_ingest_rows(spark, data_dir))), root)
+    append_quote_csv(quote_csv_lines(page_ingest_rows(spark, data_dir)), root, "export")
     text = read_quote_csv(spark, root)
     return text.select("file_path", *typed_fields(text))
+
+
+def collection_report(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Collect the captured pages in ``runs`` runs by their order of arrival, each of which
+    adds to the same CSV files, and report each instrument's overall spread from the
+    files alone."""
+    use_utc(spark)
+    root = output_path(spark, "collected_csv")
+    pages, instruments = read_pages(spark, data_dir), read_instruments(spark, data_dir)
+    steps = [i / runs for i in range(1, runs)]
+    ends = pages.agg(F.percentile_approx("seq", steps or [0.5])).first()[0] if steps else []
+    bounds = [None, *(ends or []), None]
+    for run, (after, until) in enumerate(zip(bounds, bounds[1:])):
+        part = pages if after is None else pages.where(F.col("seq") > after)
+        part = part if until is None else part.where(F.col("seq") <= until)
+        quotes = ingest_quotes(part, instruments, read_sessions(spark, data_dir))
+        append_quote_csv(quote_csv_lines(quotes), root, str(run))
+    return collected_summary(spark, root)
+
+
+def collected_summary(spark: SparkSession, root: str, isins: Iterable[str] = ()) -> DataFrame:
+    """Spread summary per instrument of the CSV files in ``root``. Per exchange time the
+    quote that was captured first counts, of several the first line. Raises
+    FileNotFoundError if one of ``isins`` has no file."""
+    text = read_quote_csv(spark, root)
+    lines = text.select("file_path", "place", *typed_fields(text))
+    if wanted := set(isins):
+        present = lines.where(F.col("isin").isin(list(wanted))).select("isin").distinct()
+        if missing := wanted - {r.isin for r in present.collect()}:
+            raise FileNotFoundError(f"no quote files of {sorted(missing)}")
+    files = lines.groupBy("isin").agg(
+        F.count_distinct("file_path").alias("n_files"), F.count("*").alias("n_lines")
+    )
+    kept = first_per_minute(lines, ("observed_ts", "place"))
+    return files.join(stats.summary_stats(kept), "isin").select(
+        "isin", "n_files", "n_lines", "n_observations", "spread_pct_mean", "spread_pct_min",
+        "spread_pct_max", "spread_pct_std", "spread_abs_mean", "date_start", "date_end",
+    )

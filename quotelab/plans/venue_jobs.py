@@ -1,8 +1,7 @@
 """Jobs that use each instrument's venue and its exchange calendar.
 
 Quotes are matched to sessions with equi-joins on (mic, date) and an exact
-interval test; the calendar is small (venues x trading days) and broadcast
-after a size check. Row filters that only need the page's isin and capture
+interval test. Row filters that only need the page's isin and capture
 time run *before* the HTML pass, so pages outside trading hours are never
 parsed.
 """
@@ -23,7 +22,7 @@ from quotelab.operators.joins import (
     with_instrument,
     within_sessions,
 )
-from quotelab.operators.pages import page_fields, quotes_from_fields, usable
+from quotelab.operators.pages import ingest_quotes, page_fields, usable
 from quotelab.session import use_utc
 from quotelab.sources.tables import read_archive, read_instruments, read_pages, read_sessions
 
@@ -71,50 +70,47 @@ def _tracked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_instrument(pages, read_instruments(spark, data_dir), "mic", "tz")
 
 
-def _lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed two-sided quotes of tracked instruments with mic and tz."""
-    pages = _tracked_pages(spark, data_dir)
-    parsed = page_fields(pages, keep=("mic", "tz"))
-    two_sided = parsed.where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
-    return two_sided.select("seq", "isin", "observed_ts", "mic", "tz")
+def _two_sided(pages: DataFrame, *keep: str) -> DataFrame:
+    """Pages that yield a bid and an ask, parsed; filter them before."""
+    parsed = page_fields(pages, keep=keep)
+    return parsed.where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
+
+
+def _dated_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Usable pages of tracked instruments with the venue-local date of their capture."""
+    date = local_date(F.col("observed_ts"), F.col("tz"))
+    return _tracked_pages(spark, data_dir).withColumn(name, date)
 
 
 def instrument_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted quotes of tracked instruments with their venue and zone."""
-    return _lookup_rows(spark, data_dir).select("seq", "isin", "mic", "tz", "observed_ts")
+    rows = _two_sided(_tracked_pages(spark, data_dir), "mic", "tz")
+    return rows.select("seq", "isin", "mic", "tz", "observed_ts")
 
 
 def trading_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes captured on a venue-local date on which the venue trades."""
-    rows = _lookup_rows(spark, data_dir).withColumn(
-        "session_date", local_date(F.col("observed_ts"), F.col("tz"))
-    )
-    days = (distinct_sessions(read_sessions(spark, data_dir)).select("mic", "session_date").distinct())
-    return rows.join(days, ["mic", "session_date"], "left_semi").select(
-        "seq", "isin", "mic", "session_date", "observed_ts"
-    )
+    days = read_sessions(spark, data_dir).select("mic", "session_date").distinct()
+    pages = _dated_pages(spark, data_dir, "session_date").join(days, ["mic", "session_date"], "left_semi")
+    return _two_sided(pages, "mic", "session_date").select("seq", "isin", "mic", "session_date", "observed_ts")
 
 
 def market_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes captured while their venue was open (both ends included), with
     that session's open and close."""
-    rows = _lookup_rows(spark, data_dir).withColumn(
-        "session_date", local_date(F.col("observed_ts"), F.col("tz"))
-    )
-    matched = attach_session(rows, read_sessions(spark, data_dir), "observed_ts", "session_date")
-    return matched.select("seq", "isin", "mic", "observed_ts", "market_open", "market_close")
+    pages = _dated_pages(spark, data_dir, "session_date")
+    matched = attach_session(pages, read_sessions(spark, data_dir), "observed_ts", "session_date")
+    rows = _two_sided(matched, "mic", "market_open", "market_close")
+    return rows.select("seq", "isin", "mic", "observed_ts", "market_open", "market_close")
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays with quotes but no calendar entry for the venue, and whether
     they lie beyond the venue's last calendar day."""
-    rows = _lookup_rows(spark, data_dir).withColumn(
-        "local_date", local_date(F.col("observed_ts"), F.col("tz"))
-    )
-    rows = rows.where(iso_weekday(F.col("local_date")) <= 5)
+    pages = _dated_pages(spark, data_dir, "local_date").where(iso_weekday(F.col("local_date")) <= 5)
     sessions = read_sessions(spark, data_dir)
-    days = (sessions.select("mic", F.col("session_date").alias("local_date")).distinct())
-    missing = rows.join(days, ["mic", "local_date"], "left_anti")
+    days = sessions.select("mic", F.col("session_date").alias("local_date")).distinct()
+    missing = _two_sided(pages.join(days, ["mic", "local_date"], "left_anti"), "mic", "local_date")
     counts = missing.groupBy("mic", "local_date").agg(F.count(F.lit(1)).alias("n_quotes"))
     last = sessions.groupBy("mic").agg(F.max("session_date").alias("_last"))
     return counts.join(last, "mic", "left").select(
@@ -153,16 +149,16 @@ def out_of_hours_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     inst = read_instruments(spark, data_dir)
     lines = tracked_lines(read_archive(spark, data_dir), inst).where(F.col("observed_ts").isNotNull())
-    lines = with_instrument(lines.select("isin", "observed_ts"), inst, "mic").withColumn(
-        "date", F.to_date("observed_ts")
+    lines = with_instrument(lines.select("isin", "observed_ts"), inst, "mic")
+    open_days = session_buckets(read_sessions(spark, data_dir)).groupBy("mic", "bucket_date").agg(
+        F.collect_set(F.struct("market_open", "market_close")).alias("sessions")
     )
-    total = lines.groupBy("isin", "date").agg(F.count(F.lit(1)).alias("n_lines"))
-    outside = within_sessions(lines, read_sessions(spark, data_dir), "observed_ts", keep=False)
-    out_n = outside.groupBy("isin", "date").agg(F.count(F.lit(1)).alias("n_out_of_hours"))
-    res = total.join(out_n, ["isin", "date"], "left").withColumn(
-        "n_out_of_hours", F.coalesce(F.col("n_out_of_hours"), F.lit(0)).cast("long")
-    )
-    return res.select("isin", "date", "n_lines", "n_out_of_hours", (F.col("n_out_of_hours") / F.col("n_lines")).alias("share"))
+    dated = lines.withColumn("bucket_date", F.to_date("observed_ts")).join(open_days, ["mic", "bucket_date"], "left")
+    inside = F.exists("sessions", lambda s: F.col("observed_ts").between(s.market_open, s.market_close))
+    return dated.groupBy("isin", F.col("bucket_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(~F.coalesce(inside, F.lit(False))).alias("n_out_of_hours"),
+    ).withColumn("share", F.col("n_out_of_hours") / F.col("n_lines"))
 
 
 def _history_with_venue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,13 +275,7 @@ def capture_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: float = 30
 
 def page_ingest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes of tracked instruments captured during their venue's
-    session, with capture_date = venue-local date of the capture.
-
-    Status, instrument and session filters run before the HTML pass, so only
-    pages that can become quotes are parsed."""
-    pages = _tracked_pages(spark, data_dir)
-    in_session = within_sessions(pages, read_sessions(spark, data_dir), "observed_ts")
-    parsed = page_fields(in_session, keep=("tz",))
-    two_sided = parsed.where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
-    dated = two_sided.withColumn("capture_date", local_date(F.col("observed_ts"), F.col("tz")))
-    return quotes_from_fields(dated, extra=("capture_date",))
+    session, with capture_date = venue-local date of the capture."""
+    use_utc(spark)
+    tables = (read(spark, data_dir) for read in (read_pages, read_instruments, read_sessions))
+    return ingest_quotes(*tables)

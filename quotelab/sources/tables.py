@@ -8,8 +8,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelab import schemas
 
@@ -36,22 +34,3 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured quote pages: seq, isin, observed_ts, http_status, html."""
     return _read(spark, data_dir, "quote_pages", schemas.QUOTE_PAGES)
-
-
-def read_quote_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Collector CSV files under ``root`` (any folder depth), every field as
-    text, with the file each line came from.
-
-    The schema is fixed; the header is checked against it, so a file whose
-    columns are reordered or renamed fails instead of being read by position.
-    """
-    text = StructType([StructField(c, StringType()) for c in schemas.CSV_FIELDS])
-    return (
-        spark.read.schema(text)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(root)
-        .withColumn("file_path", F.col("_metadata.file_path"))
-    )

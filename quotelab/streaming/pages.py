@@ -7,34 +7,34 @@ Two shapes of stream:
   log and the query checkpoint make a restart neither lose nor repeat rows.
 - **Clean history** needs the first capture per (isin, exchange_ts) even
   when a page arrives late, after a later capture of the same minute. Each
-  micro-batch upserts its quotes into the history table, which replaces the
-  exchange dates that it touches, and then recomputes derived tables for
-  exactly those dates. An upsert is idempotent, so replaying a
-  micro-batch after a failure leaves the same result; the query checkpoint
-  records which input has been processed.
-
-Daily statistics and 5-minute bars never cross a day, so they are recomputed
-per touched day. Hourly statistics pool all days: the stream keeps moments per
-(isin, day, hour) and the final statistics combine them, so a batch never rescans an instrument's whole history.
+  micro-batch adds its quotes to a table of batches, from which readers take the first
+  of each minute, and then computes anew what it has changed: statistics, bars
+  and alerts of the days it touched. A micro-batch that is run again after a failure
+  replaces its own folders only; the query checkpoint records which input has been
+  processed.
+
+Daily statistics and 5-minute bars never cross a day. Hourly statistics pool all days: the
+stream keeps moments per (isin, day, hour) and the final statistics combine them. Alerts
+compare a day with the one before, so a change to a day also renews the next one's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelab import schemas
-from quotelab.functions.timefmt import local_date
+from quotelab.operators import alerts
 from quotelab.operators.history import CAPTURE_ORDER, first_per_minute
-from quotelab.operators.joins import with_instrument, within_sessions
-from quotelab.operators.pages import page_fields, quotes_from_fields, usable
-from quotelab.plans.store_jobs import for_write, upsert_history, with_day
-from quotelab.session import cut_lineage, output_path, use_utc
-from quotelab.sources import day_store
-from quotelab.sources.tables import read_instruments, read_pages, read_sessions
+from quotelab.operators.pages import ingest_quotes
+from quotelab.plans.store_jobs import for_write, with_day
+from quotelab.session import output_path, use_utc
+from quotelab.sources import batches
+from quotelab.sources.tables import read_instruments, read_sessions
 
 DEFAULT_TRIGGER = "30 seconds"
 
@@ -50,17 +50,6 @@ def page_stream(spark: SparkSession, pages_dir: str, name: str = "quote_pages.pa
     )
 
 
-def ingest_quotes(pages: DataFrame, instruments: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Batch or streaming pages -> typed in-session quotes of tracked
-    instruments with capture_date (venue-local). Stateless; the status,
-    instrument and session filters run before the HTML pass."""
-    p = with_instrument(pages.where(usable(F.col("http_status"))), instruments, "mic", "tz")
-    p = within_sessions(p, sessions, "observed_ts")
-    parsed = page_fields(p, keep=("tz",))
-    dated = parsed.withColumn("capture_date", local_date(F.col("observed_ts"), F.col("tz")))
-    return quotes_from_fields(dated, extra=("capture_date",))
-
-
 def _start(writer, trigger_once: bool, trigger: str):
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=trigger)
     return writer.start()
@@ -96,49 +85,76 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- clean history stream
 
 CLEAN_COLUMNS = schemas.QUOTE_COLUMNS
+#: The history's columns with types.
+CLEAN_SCHEMA = (
+    "seq long, isin string, observed_ts timestamp, exchange_ts timestamp, exchange_ts_raw string,"
+    " bid double, ask double, last double, midprice double, spread_abs double, spread_pct double"
+)
+DAILY = "isin string, spread_pct_mean double, spread_pct_min double, spread_pct_max double, n_observations long"
+PARTIALS = "isin string, hour int, n long, mean double, m2 double, mn double, mx double"
+BARS = "isin string, bar_start timestamp, open double, high double, low double, close double, mean double, n long"
+ALERTS = (
+    "isin string, start_ts timestamp, end_ts timestamp, n_quotes long, peak_spread_pct double, usual_spread_pct double"
+)
+
+#: Computes anew, under a stream's folder, what a micro-batch has changed on some days.
+Refresher = Callable[[SparkSession, str, list[datetime.date], int], None]
+
+
+def clean_history(spark: SparkSession, root: str, days: Iterable[datetime.date | None] | None = None) -> DataFrame:
+    """The history that a stream keeps under ``root``, of all days or of some: the first
+    capture of each instrument and exchange time."""
+    rows = batches.read_batches(spark, f"{root}/history", CLEAN_SCHEMA)
+    return first_per_minute(rows if days is None else batches.on_days(rows, days), CAPTURE_ORDER)
+
+
+def stream_results(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The newest results of a refresher, with the day as ``ex_date``."""
+    return batches.read_results(spark, f"{root}/{name}", schema)
+
+
+def per_day(name: str, compute: Callable[[DataFrame], DataFrame]) -> Refresher:
+    """A refresher for results that follow from each day's clean history alone."""
 
+    def refresh(spark: SparkSession, root: str, days: list[datetime.date], batch: int) -> None:
+        batches.write_results(compute(clean_history(spark, root, days)), days, f"{root}/{name}", batch)
 
-def refresh_daily(history: DataFrame, path: str) -> None:
-    """Recompute the daily statistics of the days in ``history``."""
-    daily = history.where(F.col("exchange_ts").isNotNull()).groupBy("isin", day_store.DAY).agg(
+    return refresh
+
+
+def daily_spreads(history: DataFrame) -> DataFrame:
+    """Daily statistics per instrument."""
+    return history.groupBy("isin", batches.DAY).agg(
         F.avg("spread_pct").alias("spread_pct_mean"),
         F.min("spread_pct").alias("spread_pct_min"),
         F.max("spread_pct").alias("spread_pct_max"),
         F.count("spread_pct").alias("n_observations"),
     )
-    _overwrite(daily, path)
 
 
-def refresh_hourly_partials(history: DataFrame, path: str) -> None:
-    """Recompute, for the days in ``history``, each instrument's spread moments by day
-    and UTC hour: count, mean, sum of squared deviations, minimum and maximum."""
+def hourly_partials(history: DataFrame) -> DataFrame:
+    """Each instrument's spread moments by day and UTC hour: count, mean, sum of squared
+    deviations, minimum and maximum."""
     x = F.col("spread_pct")
-    partials = (
-        history.where(F.col("exchange_ts").isNotNull())
-        .groupBy("isin", day_store.DAY, F.hour("exchange_ts").cast("int").alias("hour"))
-        .agg(
-            F.count(x).alias("n"),
-            # rounding must not carry the mean of equal values away from them
-            F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)).alias("mean"),
-            (F.var_pop(x) * F.count(x)).alias("m2"),
-            F.min(x).alias("mn"),
-            F.max(x).alias("mx"),
-        )
+    return history.groupBy("isin", batches.DAY, F.hour("exchange_ts").cast("int").alias("hour")).agg(
+        F.count(x).alias("n"),
+        # rounding must not carry the mean of equal values away from them
+        F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)).alias("mean"),
+        (F.var_pop(x) * F.count(x)).alias("m2"),
+        F.min(x).alias("mn"),
+        F.max(x).alias("mx"),
     )
-    _overwrite(partials, path)
 
 
-def refresh_bars(history: DataFrame, path: str, minutes: int = 5) -> None:
-    """Recompute the spread bars (open, high, low, close, mean, n) of the days in
-    ``history``; a bar starts at exchange_ts floored to ``minutes`` since the
-    epoch."""
-    rows = history.where(F.col("exchange_ts").isNotNull() & F.col("spread_pct").isNotNull())
+def spread_bars(history: DataFrame, minutes: int = 5) -> DataFrame:
+    """Spread bars (open, high, low, close, mean, n); a bar starts at exchange_ts floored to
+    ``minutes`` since the epoch."""
     step = minutes * 60_000_000
-    rows = rows.withColumn(
+    rows = history.where(F.col("spread_pct").isNotNull()).withColumn(
         "bar_start", F.timestamp_micros(F.floor(F.unix_micros("exchange_ts") / step) * step)
     )
     point = F.struct(F.col("exchange_ts"), F.col("spread_pct"))
-    bars = rows.groupBy("isin", day_store.DAY, "bar_start").agg(
+    return rows.groupBy("isin", batches.DAY, "bar_start").agg(
         F.min(point)["spread_pct"].alias("open"),
         F.max("spread_pct").alias("high"),
         F.min("spread_pct").alias("low"),
@@ -146,76 +162,63 @@ def refresh_bars(history: DataFrame, path: str, minutes: int = 5) -> None:
         F.avg("spread_pct").alias("mean"),
         F.count(F.lit(1)).alias("n"),
     )
-    _overwrite(bars, path)
-
-
-def _overwrite(df: DataFrame, path: str) -> None:
-    """Replace the days in ``df``. They follow from the history alone, so a batch that is
-    run again after a stop restores them."""
-    (
-        for_write(df, day_store.DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_store.DAY)
-        .parquet(path)
-    )
+
+
+def refresh_alerts(spark: SparkSession, root: str, days: list[datetime.date], batch: int) -> None:
+    """Renew the daily means of ``days``, then the alerts of these days and of those whose
+    usual spread they change."""
+    per_day("daily", daily_spreads)(spark, root, days, batch)
+    usual = alerts.usual_spreads(stream_results(spark, root, "daily", DAILY))
+    touched = F.array(*[F.lit(d) for d in days])
+    follows = F.exists(touched, lambda d: (d < F.col(batches.DAY)) & (F.col("usual_day").isNull() | (d >= F.col("usual_day"))))
+    later = {r[batches.DAY] for r in usual.where(follows).select(batches.DAY).distinct().collect()}
+    changed = sorted({*days, *later})
+    found = alerts.wide_runs(clean_history(spark, root, changed), usual)
+    batches.write_results(found, changed, f"{root}/alerts", batch)
 
 
 def start_history_stream(spark: SparkSession, data_dir: str, root: str,
-                         refreshers: dict[str, Callable] | None = None,
+                         refreshers: Iterable[Refresher] = (),
                          trigger_once: bool = True, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Start the clean-history stream under ``root``.
 
-    Every micro-batch: typed in-session quotes -> first capture per
-    (isin, exchange_ts) within the batch -> upsert into ``root/history`` ->
-    each refresher recomputes its table ``root/<name>`` for the exchange
-    dates touched."""
+    Every micro-batch writes its quotes, the first capture per (isin, exchange_ts) within
+    the batch, as the next batch of ``root/history``; then each refresher renews its
+    table for the exchange dates touched."""
     use_utc(spark)
     quotes = ingest_quotes(
         page_stream(spark, data_dir), read_instruments(spark, data_dir), read_sessions(spark, data_dir)
     ).select(*CLEAN_COLUMNS)
-    history_path = f"{root}/history"
-    order = [F.col(c).asc() for c in CAPTURE_ORDER]
-    refreshers = refreshers or {}
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch_spark = batch.sparkSession
-        use_utc(batch_spark)
-        # Materialised once: the upsert, the touched partitions and every
-        # refresher read it, and each would otherwise parse the batch's pages
-        # again.
-        first = cut_lineage(first_per_minute(batch, CAPTURE_ORDER))
-        upsert_history(batch_spark, history_path, first, order)
-        if refreshers:
-            dated = with_day(first)
-            touched = day_store.read_days(batch_spark, history_path, dated.schema, day_store.days_of(dated))
-            for name, refresh in refreshers.items():
-                refresh(touched, f"{root}/{name}")
+    path = f"{root}/history"
+
+    def process(rows: DataFrame, batch: int) -> None:
+        session = rows.sparkSession
+        use_utc(session)
+        batches.write_batch(with_day(first_per_minute(rows, CAPTURE_ORDER)), path, batch)
+        days = [d for d in batches.days_of_batch(session, path, batch) if d is not None]
+        for refresh in refreshers if days else ():
+            refresh(session, root, days, batch)
 
     writer = quotes.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(process)
     return _start(writer, trigger_once, trigger)
 
 
-def _run_history_stream(spark: SparkSession, data_dir: str, name: str, refreshers: dict) -> str:
+def _run_history_stream(spark: SparkSession, data_dir: str, name: str, *refreshers: Refresher) -> str:
     root = output_path(spark, name)
-    q = start_history_stream(spark, data_dir, root, refreshers, trigger_once=True)
-    q.awaitTermination()
+    start_history_stream(spark, data_dir, root, refreshers).awaitTermination()
     return root
 
 
 def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean history kept up to date from the page stream."""
-    root = _run_history_stream(spark, data_dir, "stream_history", {})
-    sources = (read(spark, data_dir) for read in (read_pages, read_instruments, read_sessions))
-    schema = with_day(ingest_quotes(*sources).select(*CLEAN_COLUMNS)).schema
-    return day_store.read_days(spark, f"{root}/history", schema).select(*CLEAN_COLUMNS)
+    return clean_history(spark, _run_history_stream(spark, data_dir, "stream_history")).select(*CLEAN_COLUMNS)
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics per instrument maintained from the page stream."""
-    root = _run_history_stream(spark, data_dir, "stream_daily", {"daily": refresh_daily})
-    return spark.read.parquet(f"{root}/daily").select(
-        "isin", F.col(day_store.DAY).alias("date"), "spread_pct_mean", "spread_pct_min", "spread_pct_max", "n_observations"
+    root = _run_history_stream(spark, data_dir, "stream_daily", per_day("daily", daily_spreads))
+    return stream_results(spark, root, "daily", DAILY).select(
+        "isin", F.col(batches.DAY).alias("date"), "spread_pct_mean", "spread_pct_min", "spread_pct_max", "n_observations"
     )
 
 
@@ -249,11 +252,17 @@ def hourly_from_partials(partials: DataFrame) -> DataFrame:
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per instrument maintained from the page stream."""
-    root = _run_history_stream(spark, data_dir, "stream_hourly", {"hourly_partials": refresh_hourly_partials})
-    return hourly_from_partials(spark.read.parquet(f"{root}/hourly_partials"))
+    root = _run_history_stream(spark, data_dir, "stream_hourly", per_day("hourly_partials", hourly_partials))
+    return hourly_from_partials(stream_results(spark, root, "hourly_partials", PARTIALS))
 
 
 def stream_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute spread bars per instrument maintained from the page stream."""
-    root = _run_history_stream(spark, data_dir, "stream_bars", {"bars": refresh_bars})
-    return spark.read.parquet(f"{root}/bars").select("isin", "bar_start", "open", "high", "low", "close", "mean", "n")
+    root = _run_history_stream(spark, data_dir, "stream_bars", per_day("bars", spread_bars))
+    return stream_results(spark, root, "bars", BARS).drop(batches.DAY)
+
+
+def stream_wide_spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of unusually wide spreads, kept right as late pages arrive."""
+    root = _run_history_stream(spark, data_dir, "stream_alerts", refresh_alerts)
+    return stream_results(spark, root, "alerts", ALERTS).drop(batches.DAY)
