@@ -12,6 +12,7 @@ occur.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -30,6 +31,8 @@ SPAN = 24
 ROUNDS = 6
 #: Spans of an anchor that occurs oftener are dealt out window by window.
 CROWD = 256
+#: An anchor with more spans than this has each of its windows dealt into several groups.
+HOT = 4096
 #: Words indexed at once, about.
 SHARD_WORDS = 500_000
 #: Texts handled at once.
@@ -183,8 +186,13 @@ def _list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the spans that were asked for, as 32-bit hashes."""
+def _cut_out(batches: Iterator[pa.RecordBatch], hot: int = HOT) -> Iterator[pa.RecordBatch]:
+    """The words of the spans that were asked for, as 32-bit hashes.
+
+    Windows of an anchor with more than ``hot`` spans may all be equal. They are dealt into so
+    many groups that each gets about ``hot``; ``later`` is the group for those that
+    have no equal in the first one.
+    """
     for whole in batches:
         for at in range(0, whole.num_rows, ROWS):
             batch = whole.slice(at, ROWS)
@@ -205,10 +213,15 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
             words = (hashes[place] >> np.uint64(32)).astype(np.uint32)
             single = run_hashes(hashes, start, length).view(np.int64)
+            groups = np.where(crowded, field["crowd"] // hot + 1, 1)[span]
+            # spans are spread by their content, as equal ones have become one row
+            group = (field["content"][span] & 0x7FFFFFFF) % groups
+            first = single + group * np.int64(FACTOR >> 2)
             borders = np.concatenate(([0], 4 * ends)).astype(np.int32)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "shard": np.where(crowded[span], single, field["anchor"][span]),
+                    "shard": np.where(crowded[span], first, field["anchor"][span]),
+                    "later": pa.array(single, mask=groups == 1),
                     "anchor": field["anchor"][span],
                     "content": field["content"][span],
                     "place": offset.astype(np.int32),
@@ -216,31 +229,50 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "words": pa.Array.from_buffers(
                         pa.binary(), len(span), [None, pa.py_buffer(borders), pa.py_buffer(words)]
                     ),
+                    "mask": pa.nulls(len(span), pa.int64()),
                 }
             )
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index and search rows that come sorted by shard key, whole keys at a time."""
+    """Index and search rows that come sorted by shard key, whole keys at a time.
 
-    def finish(rows: pa.Table) -> pa.RecordBatch:
+    Rows get a ``mask`` of the windows that occur again. Those without any keep their words
+    if there is a later group to search them in, else they are left out. Rows that come
+    with a mask are passed on.
+    """
+
+    def finish(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         words = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint32)
         sizes = pc.binary_length(rows.column("words")).to_numpy() // 4 - WINDOW + 1
         masks = repeated_windows(words, sizes, rows.column("copies").to_numpy())
-        found = pa.RecordBatch.from_pydict(
-            {
-                "anchor": rows.column("anchor").combine_chunks(),
-                "content": rows.column("content").combine_chunks(),
-                "mask": masks << rows.column("place").to_numpy().astype(np.int64),
-            }
-        )
-        return found.filter(pa.array(masks != 0))
+        found = masks != 0
+        later = pc.is_valid(rows.column("later")).to_numpy()
+        again = later & ~found
+        # one of each kind that was found tells the later group that there are more
+        kinds = np.flatnonzero(later & found)
+        again[kinds[np.unique(rows.column("shard").to_numpy()[kinds], return_index=True)[1]]] = True
+        columns = {n: rows.column(n).combine_chunks() for n in ("anchor", "content", "place", "copies", "words")}
+        nothing = pa.nulls(len(rows), pa.int64())
+        yield pa.RecordBatch.from_pydict(
+            {"shard": rows.column("later").combine_chunks(), "later": nothing}
+            | columns
+            | {"copies": np.where(found, 2, rows.column("copies").to_numpy()), "mask": nothing}
+        ).filter(pa.array(again))
+        places = rows.column("place").to_numpy().astype(np.int64)
+        yield pa.RecordBatch.from_pydict(
+            {"shard": columns["content"], "later": nothing}  # any group will do
+            | columns
+            | {"words": pa.nulls(len(rows), pa.binary()), "mask": masks << places}
+        ).filter(pa.array(found))
 
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for whole in batches:
+        open_ = pc.is_null(whole.column("mask"))
+        if whole.num_rows:
+            yield whole.filter(pc.invert(open_))
+        batch = whole.filter(open_)
         for at in range(0, batch.num_rows, 4000):
             part = batch.slice(at, 4000)
             held.append(part)
@@ -251,14 +283,21 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = rows.column("shard").to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
             if cut:
-                yield finish(rows.slice(0, cut))
+                yield from finish(rows.slice(0, cut))
                 held = rows.slice(cut).to_batches()
                 size = (len(keys) - cut) * 50
     if held:
-        yield finish(pa.Table.from_batches(held))
+        yield from finish(pa.Table.from_batches(held))
+
 
+_CUT = (
+    "shard long, later long, anchor long, content long, place int, copies long, words binary, mask long"
+)
 
-def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+
+def remove_repeated(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", hot: int = HOT
+) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (text) of every document.
 
     Words are separated by ASCII white space and otherwise unchanged. Every word in a
@@ -295,15 +334,11 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         )
     )
     cut = texts.join(asked.hint("shuffle_hash"), "key").select("doc_id", "text", "asked")
+    windows = cut.mapInArrow(partial(_cut_out, hot=hot), _CUT)
+    for _ in range(2):  # what has no equal in its group is searched among the rest of its kind
+        windows = windows.repartition("shard").sortWithinPartitions("shard").mapInArrow(_search, _CUT)
     repeated = (
-        cut.mapInArrow(
-            _cut_out,
-            "shard long, anchor long, content long, place int, copies long, words binary",
-        )
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(_search, "anchor long, content long, mask long")
-        .groupBy("anchor", "content")
+        windows.groupBy("anchor", "content")
         .agg(F.bit_or("mask").alias("mask"))
     )
     removed = (

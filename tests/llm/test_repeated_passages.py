@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from quotelab.llm import repeated_passages
 from quotelab.llm.repeated_passages import WINDOW, FmIndex, remove_repeated
@@ -78,3 +79,31 @@ def test_crowded_anchors_split_into_windows():
     spans = repeated_passages.find_spans(texts)
     assert spans["size"].max() <= repeated_passages.SPAN
     assert spans["size"].sum() == sum(max(0, len((t or "").encode().split()) - WINDOW + 1) for t in texts)
+
+
+def notices(count):
+    """One made-up notice of 35 words, each time among other words."""
+    notice = " ".join(f"notice{i}" for i in range(35))
+    return [f"before{i} {notice} after{i} " + " ".join(f"rest{i}x{j}" for j in range(i % 40)) for i in range(count)]
+
+
+def test_one_notice_in_many_documents(spark):
+    texts = notices(900) + made_texts()[:40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for hot in (1, 100, 10_000):
+        found = {r.doc_id: tuple(r)[1:] for r in remove_repeated(docs, hot=hot).collect()}
+        assert found == dict(enumerate(plain(texts)))
+
+
+def test_equal_windows_are_dealt_into_groups():
+    """No group of windows that one index receives holds many more than ``hot`` rows."""
+    texts = notices(5_000)
+    spans = repeated_passages.find_spans(texts)
+    crowd = Counter(spans["anchor"].tolist())
+    asked = [[] for _ in texts]
+    for text, start, size, anchor, content in zip(*(spans[n].tolist() for n in ("text", "start", "size", "anchor", "content"))):
+        if crowd[anchor] > 1:
+            asked[text].append({"start": start, "size": size, "anchor": anchor, "content": content, "copies": 1, "crowd": crowd[anchor]})
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts, "asked": asked})
+    rows = Counter(k for b in repeated_passages._cut_out([batch], hot=200) for k in b.column("shard").to_pylist())
+    assert max(rows.values()) < 400
