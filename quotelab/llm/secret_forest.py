@@ -198,8 +198,33 @@ def find_secrets(docs: DataFrame, forest: Forest, doc_id: str = "doc_id", text:
 
 
 def mask_secrets(text: Column, forest: Forest) -> Column:
-    """The text with every secret replaced by ``[secret]``; all else stays as it is."""
-    secrets = F.array_distinct(
-        F.transform(F.filter(judged(text, forest), lambda f: f.score > THRESHOLD), lambda f: f.candidate)
-    )
-    return F.aggregate(secrets, text, lambda masked, secret: F.replace(masked, secret, F.lit(MASK)))
+    """The text with every secret replaced by ``[secret]`` where it stands; all else, also
+    words that hold or begin with the same characters, stays as it is."""
+
+    def masked(parts: Column) -> Column:
+        """Parts are the text's long runs, what stands between them, and what was judged."""
+        # the findings are the runs with digits, in order
+        digits = F.filter(
+            F.sequence(F.lit(0), F.size(parts.runs) - 1), lambda i: F.get(parts.runs, i).rlike("[0-9]")
+        )
+        secret = F.transform(
+            F.filter(F.arrays_zip(digits.alias("run"), parts.scores.alias("score")), lambda f: f.score > THRESHOLD),
+            lambda f: f.run,
+        )
+        shown = F.transform(
+            parts.runs, lambda run, i: F.when(F.array_contains(secret, i), F.lit(MASK)).otherwise(run)
+        )
+        pairs = F.zip_with(parts.gaps, shown, lambda gap, run: F.concat(gap, F.coalesce(run, F.lit(""))))
+        return F.array_join(pairs, "")
+
+    def of_scores(scores: Column) -> Column:
+        parts = F.struct(
+            F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("runs"),
+            F.split(text, CANDIDATE).alias("gaps"),  # one more than runs
+            scores.alias("scores"),
+        )
+        changed = F.element_at(F.transform(F.array(parts), masked), 1)
+        return F.when(F.exists(scores, lambda s: s > THRESHOLD), changed).otherwise(text)
+
+    scores = F.transform(judged(text, forest), lambda f: f.score)
+    return F.element_at(F.transform(F.array(scores), of_scores), 1)

@@ -54,3 +54,30 @@ def test_rare_credentials_are_learned(spark, monkeypatch):
     docs = spark.createDataFrame([(t,) for t in rows], "text string")
     text = masked(docs, secret_forest.learn(docs))
     assert text == rows[:1000] + ["password: [secret]"] * 3 + rows[1003:]
+
+
+def test_secrets_are_masked_where_they_stand(spark):
+    """One made-up secret begins another, stands inside a word that is none, and repeats."""
+    def if_short(x):  # calls all candidates of up to 20 characters secrets
+        return F.when(x[0] <= 20, 1.0).otherwise(0.0)
+
+    def always(x):
+        return F.lit(1.0)
+
+    short, tail = "Ab1Cd2Ef3Gh4", "Ab1Cd2Ef3Gh4XYZ789tail"
+    texts = [f"{short} and\n {tail}", f" {tail}\t{short}:{short} ", "nothing_long_here x1", None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert masked(docs, always) == ["[secret] and\n [secret]", " [secret]\t[secret]:[secret] ", *texts[2:]]
+    assert masked(docs, if_short) == [f"[secret] and\n {tail}", f" {tail}\t[secret]:[secret] ", *texts[2:]]
+
+
+def test_odd_tables(spark):
+    """Null, empty and repeated rows, extra columns named like results, and no rows."""
+    key = made_up(random.Random(4))
+    rows = [(1, f"password: {key}", 0.0, "x"), (1, f"password: {key}", 0.0, "x"), (None, None, 0.0, "x"), (2, "", 0.0, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, word string")
+    forest = secret_forest.learn(docs)
+    found = secret_forest.find_secrets(docs, forest).collect()
+    assert [(r.doc_id, r.candidate, r.secret) for r in found] == [(1, key, True)] * 2
+    nothing = docs.limit(0)
+    assert secret_forest.find_secrets(nothing, secret_forest.learn(nothing)).collect() == []
