@@ -4,8 +4,8 @@ Numbers, names and units become typed placeholders, and windows of the resulting
 templates are joined by hash. For each document and question that share enough
 windows, the values behind the placeholders are compared at each place where the
 question may stand: a copy with other numbers or names replaces each value by one value
-throughout. Questions that are little but placeholders are found as exact copies. Only
-DataFrame operations are used.
+throughout. Exact copies are found by their words, in any letter case. Only DataFrame
+operations are used.
 """
 
 from __future__ import annotations
@@ -87,10 +87,10 @@ def contaminated_documents(
     the question more than once, they describe the place that agrees best.
 
     Questions with equal texts count as one, under their smallest id. Null and empty
-    texts, on either side, match nothing. A question of fewer than five words is found
-    only as a whole document. Questions without a window that has two words besides
-    placeholders are found only as exact copies, and from three words on anywhere in a
-    document. Repeated documents give one row.
+    texts, on either side, match nothing. Exact copies are found in any letter case; a
+    question of one or two words only as a whole document, as it occurs by chance.
+    Questions without a window that has two words besides placeholders are found only as
+    exact copies. Repeated documents give one row.
     """
     items = (
         questions.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
@@ -174,15 +174,19 @@ def contaminated_documents(
     leaks = best.select(
         *keys, "best.coverage", "best.values", "best.consistency", (~F.col("best.exact")).alias("reparameterised")
     )
-    bare = items.join(asked.select("item").distinct(), "item", "left_anti").where(
-        F.size(words_of(F.col("text"))) > 0
+    # capital letters decide what counts as a name, so copies in other letters have other
+    # templates: exact copies are also searched by their words alone
+    copies = _exact_copies(texts, items.where(F.size(words_of(F.col("text"))) > 0), broadcast)
+    found = F.struct(~F.col("reparameterised"), "coverage", "values", "consistency", "reparameterised")
+    return (
+        leaks.union(copies)
+        .groupBy(*keys)
+        .agg(F.max(found).alias("found"))
+        .select(*keys, "found.coverage", "found.values", "found.consistency", "found.reparameterised")
     )
-    if bare.isEmpty():
-        return leaks
-    return leaks.union(_exact_copies(texts, bare))
 
 
-def _exact_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
+def _exact_copies(texts: DataFrame, items: DataFrame, broadcast: bool) -> DataFrame:
     """Documents that hold all words of a question in order, in any case, in the columns
     of :func:`contaminated_documents`. Questions of one or two words must be the whole
     document, as they occur by chance."""
@@ -192,7 +196,7 @@ def _exact_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
         .withColumn("length", F.size("words"))
         .withColumn("width", F.least("length", F.lit(WINDOW)))
     )
-    widths = [r.width for r in asked.select("width").distinct().collect()]
+    widths = [r.width for r in asked.select("width").distinct().collect()] or [WINDOW]
 
     def windows(width: Column) -> Column:
         """Places (from 1) and hashes of all runs of ``width`` words."""
@@ -223,7 +227,7 @@ def _exact_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
         ).alias("values"),
     )
     return (
-        held.join(wanted, ["width", "window"])
+        held.join(F.broadcast(wanted) if broadcast else wanted, ["width", "window"])
         .where("length > 2 or doc_length = length")
         .withColumn("shift", F.col("place") - F.col("item_place"))
         .groupBy("doc_id", "text_hash", "item", "item_id", "length", "width", "shift")

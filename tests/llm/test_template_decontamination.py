@@ -44,3 +44,20 @@ def test_questions_of_placeholders_are_found_as_exact_copies(spark):
     ]
     found = leaks(spark, texts, questions)
     assert found == dict.fromkeys([(0, 0), (1, 0), (3, 1), (4, 2), (7, 3)], False)
+
+
+def test_copies_in_any_letter_case(spark):
+    forms = [QUESTION.lower(), QUESTION.upper(), QUESTION.title(), VARIANT]
+    texts = [f"{FILLER}{form} {FILLER}" for form in forms] + [FILLER.upper()]
+    assert leaks(spark, texts, [QUESTION]) == {(0, 0): False, (1, 0): False, (2, 0): False, (3, 0): True}
+
+
+def test_odd_tables(spark):
+    """Null, empty, very long and repeated texts, columns named like results, and no rows."""
+    rows = [(None, QUESTION), (None, QUESTION), (1, None), (2, ""), (3, FILLER * 2_000 + QUESTION), (4, QUESTION), (4, FILLER)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 item_id", "2 text_hash", "3 coverage")
+    asked = spark.createDataFrame([(1, QUESTION), (0, QUESTION), (None, None)], "item_id long, text string").selectExpr("*", "1 doc_id")
+    found = contaminated_documents(docs, asked).collect()
+    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 0), (3, 0), (4, 0)]
+    assert contaminated_documents(docs.limit(0), asked).collect() == []
+    assert contaminated_documents(docs, asked.limit(0)).collect() == []
