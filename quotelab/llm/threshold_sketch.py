@@ -8,12 +8,12 @@ Only built-in column expressions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 5
 #: One in this many hashes is kept.
-SCALE = 4
+SCALE = 16
 #: ASCII white space; other characters belong to words.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -76,6 +76,17 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(hashes, "")
 
 
+def compare_texts(rows: DataFrame, text: str, *others: str) -> DataFrame:
+    """``rows`` with ``X_sketch`` for each of the columns of texts, and ``near_X`` for the
+    others: the estimated share of the first text's shingles that X has too.
+
+    The names of the new columns follow from those of the texts, so choose names that leave
+    them free. Null and empty texts have an empty sketch."""
+    sketched = rows.withColumns({f"{c}_sketch": sketch(F.col(c)) for c in (text, *others)})
+    near = {f"near_{c}": containment(F.col(f"{text}_sketch"), F.col(f"{c}_sketch")) for c in others}
+    return sketched.withColumns(near)
+
+
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
