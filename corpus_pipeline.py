@@ -24,20 +24,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity_network.keep_clean(docs, network)
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``row``, beside their id and a hash of their text, so that no column of
+    ``docs`` can clash with one that is joined."""
+    return docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")
+    )
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id (null ids
     come last), and of those with one id, the first by content."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     firsts = simhash.near_duplicate_groups(docs).groupBy("component").agg(F.min(place).alias("first"))
-    chosen = firsts.select(F.col("first.doc_id").alias("first_id"), "first.text_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    chosen = firsts.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
     # rows equal in id and text are in one group
-    order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.xxhash64(*docs.columns))
+    order = Window.partitionBy("id", "hash").orderBy(F.xxhash64("row"))
     return (
-        docs.join(chosen, same, "left_semi")
-        .withColumn("_place", F.row_number().over(order))
-        .where("_place = 1")
-        .drop("_place")
+        _nested(docs)
+        .join(chosen, F.expr("id <=> first_id and hash = first_hash"), "left_semi")
+        .withColumn("place", F.row_number().over(order))
+        .where("place = 1")
+        .select("row.*")
     )
 
 
@@ -45,9 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Documents that hold no benchmark question, not even with other numbers or names."""
     questions = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = template_decontamination.contaminated_documents(docs, questions)
-    held = leaks.select(F.col("doc_id").alias("leak_id"), "text_hash").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    return docs.join(held, same, "left_anti")
+    held = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
+    return _nested(docs).join(held, F.expr("id <=> leak_id and hash = leak_hash"), "left_anti").select("row.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
