@@ -190,35 +190,38 @@ def _exact_copies(texts: DataFrame, items: DataFrame, broadcast: bool) -> DataFr
     """Documents that hold all words of a question in order, in any case, in the columns
     of :func:`contaminated_documents`. Questions of one or two words must be the whole
     document, as they occur by chance."""
-    words = words_of(F.lower("text"))
-    asked = (
-        items.withColumn("words", words)
-        .withColumn("length", F.size("words"))
-        .withColumn("width", F.least("length", F.lit(WINDOW)))
-    )
-    widths = [r.width for r in asked.select("width").distinct().collect()] or [WINDOW]
+    lengths = items.select(F.size(words_of(F.lower("text"))).alias("n")).distinct().collect()
+    widths = sorted({min(r.n, WINDOW) for r in lengths}) or [WINDOW]
 
-    def windows(width: Column) -> Column:
-        """Places (from 1) and hashes of all runs of ``width`` words."""
-        return F.transform(
-            F.filter(
-                F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1))),
-                lambda i: i + width - 1 <= F.size("words"),
-            ),
-            lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice("words", i, width)).alias("window")),
-        )
+    def windows(words: Column) -> Column:
+        """Places (from 1) and hashes of all runs of as many words as a width."""
 
-    wanted = asked.select(
-        "item", "item_id", "length", "width", F.inline(windows(F.col("width")))
-    ).withColumnRenamed("place", "item_place")
-    held = (
-        texts.select("doc_id", "text_hash", words.alias("words"))
-        .withColumn("width", F.explode(F.array(*[F.lit(w) for w in widths])))
-        .select(
-            "doc_id", "text_hash", F.size("words").alias("doc_length"), "width",
-            F.inline(windows(F.col("width"))),
-        )
+        def of_width(width: int) -> Column:
+            places = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
+            runs = F.transform(
+                places,
+                lambda i: F.struct(
+                    i.alias("place"),
+                    F.lit(width).alias("width"),
+                    F.xxhash64(*[F.get(words, i + k) for k in range(-1, width - 1)]).alias("window"),
+                    F.size(words).alias("length"),
+                ),
+            )
+            return F.when(F.size(words) >= width, runs).otherwise(F.slice(runs, 1, 0))
+
+        return F.concat(*map(of_width, widths))
+
+    def listed(rows: DataFrame, *keys: str) -> DataFrame:
+        # the words are bound by a lambda first, so that they aren't made anew for each place
+        bound = F.transform(F.array(words_of(F.lower("text"))), windows)
+        return rows.select(*keys, F.inline(F.element_at(bound, 1)))
+
+    wanted = (
+        listed(items, "item", "item_id")
+        .where(F.col("width") == F.least("length", F.lit(WINDOW)))
+        .withColumnRenamed("place", "item_place")
     )
+    held = listed(texts, "doc_id", "text_hash").withColumnRenamed("length", "doc_length")
     kinds = F.arrays_zip(template(F.col("text")).alias("kind"), words_of(F.col("text")).alias("word"))
     values = items.select(
         "item",
