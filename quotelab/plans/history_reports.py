@@ -176,6 +176,34 @@ def spread_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.join(mics, "isin").select("isin", "mic", "cluster", "n_hours", "peak_hour", "cheapest_hour", "profile")
 
 
+# ----------------------------------------------------------------- studies
+
+
+def _timed_spreads(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """History rows with an exchange time and a spread, and instrument columns."""
+    return history.timed(_history_with(spark, data_dir, *cols)).where("spread_pct is not null")
+
+
+def time_weighted_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean spread per instrument and session, each quote weighted by how long it held."""
+    return studies.time_weighted_spreads(_timed_spreads(spark, data_dir, "mic"), read_sessions(spark, data_dir))
+
+
+def spread_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an instrument's mean spread leaves the band of its 20 days before."""
+    return studies.days_outside_band(daily_stats(spark, data_dir))
+
+
+def cheapest_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading in the recently cheapest local hour would have cost per instrument."""
+    return studies.cheapest_hour_backtest(_timed_spreads(spark, data_dir, "tz"))
+
+
+def spread_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly spreads of the last 20 days, forecast from the days before them."""
+    return studies.spread_forecast(_timed_spreads(spark, data_dir, "tz"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what the history reports return. Tests compare the jobs with it.
 # ``exchange_ts`` / ``observed_ts`` are naive UTC; ``*_tz`` keep the instant.
@@ -298,30 +326,62 @@ FROM (
 WHERE prev_mid IS NOT NULL AND prev_mid <> 0 AND abs(mid / prev_mid - 1) > 0.02
 """
 
+TIME_WEIGHTED_SPREADS_SQL = CLEAN_HISTORY_SQL + """,
+quotes AS (
+  SELECT h.isin, s.session_date, h.spread_pct,
+    epoch(coalesce(lead(h.exchange_tz) OVER (PARTITION BY h.isin, s.session_date ORDER BY h.exchange_tz),
+      s.market_close) - h.exchange_tz) AS held
+  FROM history h JOIN instruments i USING (isin)
+  JOIN (SELECT DISTINCT mic, session_date, market_open, market_close FROM trading_sessions) s
+    ON s.mic = i.mic AND h.exchange_tz BETWEEN s.market_open AND s.market_close
+  WHERE h.spread_pct IS NOT NULL
+)
+SELECT isin, session_date, count(*) AS n_quotes, sum(held) AS covered_s,
+  CASE WHEN sum(held) > 0 THEN sum(held * spread_pct) / sum(held) END AS spread_pct_twa,
+  avg(spread_pct) AS spread_pct_mean
+FROM quotes GROUP BY 1, 2
+"""
 
-# ----------------------------------------------------------------- studies
-
-
-def _timed_spreads(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """History rows with an exchange time and a spread, and instrument columns."""
-    return history.timed(_history_with(spark, data_dir, *cols)).where("spread_pct is not null")
-
-
-def time_weighted_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean spread per instrument and session, each quote weighted by how long it held."""
-    return studies.time_weighted_spreads(_timed_spreads(spark, data_dir, "mic"), read_sessions(spark, data_dir))
-
-
-def spread_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an instrument's mean spread leaves the band of its 20 days before."""
-    return studies.days_outside_band(daily_stats(spark, data_dir))
-
-
-def cheapest_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What trading in the recently cheapest local hour would have cost per instrument."""
-    return studies.cheapest_hour_backtest(_timed_spreads(spark, data_dir, "tz"))
-
+SPREAD_VOLATILITY_REGIMES_SQL = CLEAN_HISTORY_SQL + """,
+days AS (
+  SELECT isin, CAST(exchange_ts AS DATE) AS date, avg(spread_pct) AS day_mean, count(spread_pct) AS n_observations
+  FROM history WHERE exchange_ts IS NOT NULL GROUP BY 1, 2 HAVING count(spread_pct) > 0
+),
+bands AS (
+  SELECT *, avg(day_mean) OVER before AS band_mean, stddev_samp(day_mean) OVER before AS band_std,
+    count(*) OVER before AS earlier
+  FROM days
+  WINDOW before AS (PARTITION BY isin ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+)
+SELECT isin, date, day_mean, band_mean, band_std, n_observations,
+  CASE WHEN day_mean > band_mean THEN 'above' ELSE 'below' END AS side
+FROM bands WHERE earlier = 20 AND abs(day_mean - band_mean) > 2 * band_std + 1e-9
+"""
 
-def spread_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly spreads of the last 20 days, forecast from the days before them."""
-    return studies.spread_forecast(_timed_spreads(spark, data_dir, "tz"))
+CHEAPEST_HOUR_BACKTEST_SQL = CLEAN_HISTORY_SQL + """,
+quotes AS (
+  SELECT h.isin, CAST(timezone(i.tz, exchange_tz) AS DATE) AS date, hour(timezone(i.tz, exchange_tz)) AS hour,
+    h.spread_pct AS spread
+  FROM history h JOIN instruments i USING (isin) WHERE exchange_tz IS NOT NULL AND spread_pct IS NOT NULL
+),
+days AS (
+  SELECT isin, date, avg(spread) AS day, row_number() OVER (PARTITION BY isin ORDER BY date) AS number
+  FROM quotes GROUP BY 1, 2
+),
+recent AS (
+  SELECT d.isin, d.date, d.day, q.hour, round(avg(q.spread), 9) AS mean
+  FROM days d JOIN days e ON e.isin = d.isin AND e.number BETWEEN d.number - 20 AND d.number - 1
+  JOIN quotes q ON q.isin = e.isin AND q.date = e.date
+  WHERE d.number > 20 GROUP BY ALL
+),
+picks AS (
+  SELECT * FROM recent QUALIFY row_number() OVER (PARTITION BY isin, date ORDER BY mean, hour) = 1
+),
+tested AS (
+  SELECT p.isin, p.date, p.day, avg(q.spread) AS picked
+  FROM picks p JOIN quotes q ON q.isin = p.isin AND q.date = p.date AND q.hour = p.hour GROUP BY ALL
+)
+SELECT isin, count(*) AS n_days, avg(picked) AS picked_spread, avg(day) AS day_spread,
+  count(*) FILTER (picked < day - 1e-9) AS n_cheaper
+FROM tested GROUP BY 1
+"""

@@ -23,6 +23,9 @@ CASES = [
     (hr.chronological_order, hr.CHRONOLOGICAL_ORDER_SQL),
     (hr.rolling_spread_mean, hr.ROLLING_SPREAD_MEAN_SQL),
     (hr.price_jumps, hr.PRICE_JUMPS_SQL),
+    (hr.time_weighted_spreads, hr.TIME_WEIGHTED_SPREADS_SQL),
+    (hr.spread_volatility_regimes, hr.SPREAD_VOLATILITY_REGIMES_SQL),
+    (hr.cheapest_hour_backtest, hr.CHEAPEST_HOUR_BACKTEST_SQL),
 ]
 
 
