@@ -107,3 +107,18 @@ def test_equal_windows_are_dealt_into_groups():
     batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts, "asked": asked})
     rows = Counter(k for b in repeated_passages._cut_out([batch], hot=200) for k in b.column("shard").to_pylist())
     assert max(rows.values()) < 400
+
+
+def test_lone_window_finds_its_equals_in_other_groups():
+    """Three equal windows: two in one group, one by itself, which the second search must match."""
+    words = np.arange(35, dtype=np.uint32).tobytes()
+    rows = {
+        "shard": [1, 1, 2, 3], "later": [9, 9, 9, 8], "anchor": [5, 5, 5, 5], "content": [11, 12, 13, 14],
+        "place": pa.array([0, 3, 0, 0], pa.int32()), "copies": [1, 1, 1, 1],
+        "words": [words, words, words, words[::-1]], "mask": pa.nulls(4, pa.int64()),
+    }
+    batch = pa.RecordBatch.from_pydict(rows)
+    for _ in range(2):
+        found = pa.Table.from_batches(list(repeated_passages._search([batch]))).sort_by("shard")
+        batch = found.combine_chunks().to_batches()[0]
+    assert {(r["content"], r["mask"]) for r in found.to_pylist()} == {(11, 1), (12, 8), (13, 1)}
