@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from quotelab.functions.timefmt import local_wall, seconds_between
-from quotelab.operators.joins import session_buckets
+from quotelab.operators.joins import distinct_sessions, session_buckets
 from quotelab.session import cut_lineage
 
 DAYS = 20
@@ -25,19 +25,25 @@ def _nearest_earlier(days: int) -> WindowSpec:
     return Window.partitionBy("isin").orderBy("date").rowsBetween(-days, -1)
 
 
+def _in_session(history: DataFrame, sessions: DataFrame, ts: str) -> DataFrame:
+    """Rows of ``history`` (with ``mic``) whose time ``ts`` lies in a session of their venue,
+    both ends included, with session_date, market_open and market_close."""
+    s = session_buckets(sessions).withColumnRenamed("mic", "_mic")
+    inside = (
+        (F.col("mic") == F.col("_mic"))
+        & (F.to_date(ts) == F.col("bucket_date"))
+        & F.col(ts).between(F.col("market_open"), F.col("market_close"))
+    )
+    return history.join(s, inside).drop("_mic", "bucket_date")
+
+
 def time_weighted_spreads(history: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per isin and session: the mean spread weighted by how long each quote held.
 
     ``history`` has ``mic``. A quote holds until the next one of its session, the last
     one until the close.
     """
-    s = session_buckets(sessions).withColumnRenamed("mic", "_mic")
-    inside = (
-        (F.col("mic") == F.col("_mic"))
-        & (F.to_date("exchange_ts") == F.col("bucket_date"))
-        & F.col("exchange_ts").between(F.col("market_open"), F.col("market_close"))
-    )
-    quotes = history.select("isin", "mic", "exchange_ts", "spread_pct").join(s, inside)
+    quotes = _in_session(history.select("isin", "mic", "exchange_ts", "spread_pct"), sessions, "exchange_ts")
     of_session = Window.partitionBy("isin", "session_date", "market_open", "market_close").orderBy("exchange_ts")
     until = F.coalesce(F.lead("exchange_ts").over(of_session), F.col("market_close"))
     held = quotes.withColumn("held", seconds_between(F.col("exchange_ts"), until))
@@ -49,6 +55,35 @@ def time_weighted_spreads(history: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def _mean_and_count(part: Column, name: str) -> list[Column]:
+    """The number and the mean spread of the quotes of one part."""
+    return [
+        F.count_if(part).alias(f"n_{name}"),
+        F.avg(F.when(part, F.col("spread_pct"))).alias(f"{name}_spread_mean"),
+    ]
+
+
+def opening_spreads(history: DataFrame, sessions: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per venue: spreads captured in the first ``minutes`` of its sessions and in the rest."""
+    quotes = _in_session(history.select("mic", "observed_ts", "spread_pct"), sessions, "observed_ts")
+    opening = F.col("observed_ts") < F.col("market_open") + F.make_dt_interval(mins=F.lit(minutes))
+    return quotes.groupBy("mic").agg(*_mean_and_count(opening, "open"), *_mean_and_count(~opening, "rest"))
+
+
+def overlap_spreads(history: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per instrument and other venue: spreads while that venue is open too, and while it is
+    closed, on days on which both trade.
+
+    Each quote meets one row for each other venue, of which there are a handful."""
+    quotes = _in_session(history.select("isin", "mic", "exchange_ts", "spread_pct"), sessions, "exchange_ts")
+    others = distinct_sessions(sessions).select(
+        F.col("mic").alias("other_mic"), "session_date", F.col("market_open").alias("opens"), F.col("market_close").alias("closes")
+    )
+    met = quotes.join(others, "session_date").where("other_mic <> mic")
+    shared = F.col("exchange_ts").between(F.col("opens"), F.col("closes"))
+    return met.groupBy("isin", "other_mic").agg(*_mean_and_count(shared, "shared"), *_mean_and_count(~shared, "alone"))
+
+
 def days_outside_band(daily: DataFrame, days: int = DAYS, width: float = 2.0) -> DataFrame:
     """Days on which the mean spread lies over ``width`` standard deviations away from the
     mean of the instrument's nearest earlier days. Instruments with fewer earlier days aren't judged.

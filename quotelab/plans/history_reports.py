@@ -189,6 +189,16 @@ def time_weighted_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.time_weighted_spreads(_timed_spreads(spark, data_dir, "mic"), read_sessions(spark, data_dir))
 
 
+def venue_open_auction_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spreads in the first five minutes of each venue's sessions and in the rest."""
+    return studies.opening_spreads(_timed_spreads(spark, data_dir, "mic"), read_sessions(spark, data_dir))
+
+
+def market_overlap_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's spreads while another venue is open too, and while it is closed."""
+    return studies.overlap_spreads(_timed_spreads(spark, data_dir, "mic"), read_sessions(spark, data_dir))
+
+
 def spread_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an instrument's mean spread leaves the band of its 20 days before."""
     return studies.days_outside_band(daily_stats(spark, data_dir))
@@ -385,3 +395,29 @@ SELECT isin, count(*) AS n_days, avg(picked) AS picked_spread, avg(day) AS day_s
   count(*) FILTER (picked < day - 1e-9) AS n_cheaper
 FROM tested GROUP BY 1
 """
+
+VENUE_OPEN_AUCTION_SPREADS_SQL = CLEAN_HISTORY_SQL + """,
+quotes AS (
+  SELECT DISTINCT i.mic, h.isin, h.exchange_tz, h.spread_pct, h.observed_tz < s.market_open + INTERVAL 5 MINUTE AS early
+  FROM history h JOIN instruments i USING (isin)
+  JOIN trading_sessions s ON s.mic = i.mic AND h.observed_tz BETWEEN s.market_open AND s.market_close
+  WHERE h.exchange_tz IS NOT NULL AND h.spread_pct IS NOT NULL
+)
+SELECT mic, count(*) FILTER (early) AS n_open, avg(spread_pct) FILTER (early) AS open_spread_mean,
+  count(*) FILTER (NOT early) AS n_rest, avg(spread_pct) FILTER (NOT early) AS rest_spread_mean
+FROM quotes GROUP BY 1
+"""
+
+MARKET_OVERLAP_SPREADS_SQL = CLEAN_HISTORY_SQL + """,
+sessions AS (SELECT DISTINCT mic, session_date, market_open, market_close FROM trading_sessions),
+quotes AS (
+  SELECT h.isin, o.mic AS other_mic, h.spread_pct, h.exchange_tz BETWEEN o.market_open AND o.market_close AS both_open
+  FROM history h JOIN instruments i USING (isin)
+  JOIN sessions s ON s.mic = i.mic AND h.exchange_tz BETWEEN s.market_open AND s.market_close
+  JOIN sessions o ON o.session_date = s.session_date AND o.mic <> i.mic
+  WHERE h.spread_pct IS NOT NULL
+)
+SELECT isin, other_mic, count(*) FILTER (both_open) AS n_shared, avg(spread_pct) FILTER (both_open) AS shared_spread_mean,
+  count(*) FILTER (NOT both_open) AS n_alone, avg(spread_pct) FILTER (NOT both_open) AS alone_spread_mean
+FROM quotes GROUP BY 1, 2
+"""

@@ -26,6 +26,8 @@ CASES = [
     (hr.time_weighted_spreads, hr.TIME_WEIGHTED_SPREADS_SQL),
     (hr.spread_volatility_regimes, hr.SPREAD_VOLATILITY_REGIMES_SQL),
     (hr.cheapest_hour_backtest, hr.CHEAPEST_HOUR_BACKTEST_SQL),
+    (hr.venue_open_auction_spreads, hr.VENUE_OPEN_AUCTION_SPREADS_SQL),
+    (hr.market_overlap_spreads, hr.MARKET_OVERLAP_SPREADS_SQL),
 ]
 
 

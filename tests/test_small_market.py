@@ -18,6 +18,22 @@ MODULES = (archive_checks, history_reports, page_jobs, store_jobs, venue_jobs, s
 
 #: By job: the columns that are compared, then the rows.
 EXPECTED = {
+    "venue_open_auction_spreads": (
+        "mic n_open open_spread_mean n_rest rest_spread_mean",
+        [
+            ("QNYC", 0, None, 1, 2.0),
+            ("QPAR", 0, None, 2, 1.5),
+        ],
+    ),
+    "market_overlap_spreads": (
+        "isin other_mic n_shared shared_spread_mean n_alone alone_spread_mean",
+        [
+            ("ALPHA", "QLIS", 0, None, 3, 2.333333),
+            ("ALPHA", "QNYC", 1, 4.0, 2, 1.5),
+            ("BETA", "QLIS", 0, None, 1, 2.0),
+            ("BETA", "QPAR", 1, 2.0, 0, None),
+        ],
+    ),
     "local_daily_stats": (
         "isin date spread_pct_mean spread_pct_min spread_pct_max n_observations first_ts last_ts",
         [
