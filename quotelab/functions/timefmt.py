@@ -73,6 +73,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
 
+def whole_minutes(start: Column, end: Column) -> Column:
+    """How many whole UTC minutes begin at or after ``start`` and before ``end``."""
+    minute = F.lit(60_000_000)
+    return F.greatest(F.ceil(F.unix_micros(end) / minute) - F.ceil(F.unix_micros(start) / minute), F.lit(0)).cast("long")
+
+
 def local_wall(ts: Column, tz) -> Column:
     """The wall-clock time of ``ts`` in zone ``tz`` (a name or a column)."""
     return F.from_utc_timestamp(ts, tz)

@@ -68,6 +68,20 @@ def within_sessions(df: DataFrame, sessions: DataFrame, ts_col: str, keep: bool
     return df.join(s, cond, "left_semi" if keep else "left_anti")
 
 
+def with_session_flag(df: DataFrame, sessions: DataFrame, ts_col: str, flag: str) -> DataFrame:
+    """Add whether ``ts_col`` lies within a session of the row's mic, both ends included;
+    false for a missing time. Never duplicates a row."""
+    days = session_buckets(sessions).groupBy(F.col("mic").alias("_mic"), "bucket_date").agg(
+        F.collect_set(F.struct("market_open", "market_close")).alias("_sessions")
+    )
+    inside = F.exists("_sessions", lambda s: F.col(ts_col).between(s.market_open, s.market_close))
+    return (
+        df.join(days, (F.col("mic") == F.col("_mic")) & (F.to_date(ts_col) == F.col("bucket_date")), "left")
+        .withColumn(flag, F.coalesce(inside, F.lit(False)))
+        .drop("_mic", "bucket_date", "_sessions")
+    )
+
+
 def attach_session(df: DataFrame, sessions: DataFrame, ts_col: str, date_col: str) -> DataFrame:
     """Inner-join rows to the session of their mic held on ``date_col`` when
     ``ts_col`` lies within it, adding market_open and market_close.

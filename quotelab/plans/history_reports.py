@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelab.operators import analytics, distribution, history, stats, studies
+from quotelab.operators import analytics, distribution, history, stats, studies, trading
 from quotelab.operators.profiles import cluster_profiles, hourly_profiles
 from quotelab.functions.timefmt import utc_date, utc_hour
 from quotelab.operators.joins import with_instrument
@@ -214,6 +214,11 @@ def spread_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.spread_forecast(_timed_spreads(spark, data_dir, "tz"))
 
 
+def cheaper_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each instrument, the one that moves most like it among those with a narrower spread."""
+    return trading.cheaper_substitutes(_timed_spreads(spark, data_dir).where("bid > 0 and ask > 0"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what the history reports return. Tests compare the jobs with it.
 # ``exchange_ts`` / ``observed_ts`` are naive UTC; ``*_tz`` keep the instant.
@@ -421,3 +426,26 @@ SELECT isin, other_mic, count(*) FILTER (both_open) AS n_shared, avg(spread_pct)
   count(*) FILTER (NOT both_open) AS n_alone, avg(spread_pct) FILTER (NOT both_open) AS alone_spread_mean
 FROM quotes GROUP BY 1, 2
 """
+
+CHEAPER_SUBSTITUTES_SQL = CLEAN_HISTORY_SQL + """,
+quotes AS (
+  SELECT * FROM history WHERE exchange_ts IS NOT NULL AND spread_pct IS NOT NULL AND bid > 0 AND ask > 0
+),
+days AS (
+  SELECT isin, CAST(exchange_ts AS DATE) AS date, arg_max((bid + ask) / 2, exchange_ts) AS price FROM quotes GROUP BY 1, 2
+),
+returns AS (
+  SELECT isin, date, lag(date) OVER days_of AS start, ln(price / lag(price) OVER days_of) AS value
+  FROM days WINDOW days_of AS (PARTITION BY isin ORDER BY date)
+),
+means AS (SELECT isin, avg(spread_pct) AS spread_mean FROM quotes GROUP BY 1),
+pairs AS (
+  SELECT a.isin, b.isin AS substitute, corr(a.value, b.value) AS correlation, count(*) AS n_returns
+  FROM returns a JOIN returns b ON a.start = b.start AND a.date = b.date AND a.isin <> b.isin
+  GROUP BY 1, 2 HAVING count(*) >= 20
+)
+SELECT p.isin, substitute, correlation, n_returns, m.spread_mean, s.spread_mean AS substitute_spread_mean
+FROM pairs p JOIN means m ON m.isin = p.isin JOIN means s ON s.isin = p.substitute
+WHERE s.spread_mean < m.spread_mean - 1e-9 AND correlation IS NOT NULL AND NOT isnan(correlation)
+QUALIFY row_number() OVER (PARTITION BY p.isin ORDER BY round(correlation, 9) DESC, substitute) = 1
+"""

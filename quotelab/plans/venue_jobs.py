@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelab.functions.text import collapse_ws
-from quotelab.functions.timefmt import iso_weekday, local_date, seconds_between
+from quotelab.functions.timefmt import iso_weekday, local_date, seconds_between, whole_minutes
 from quotelab.operators import stats
 from quotelab.operators.history import archive_history, timed, tracked_lines
 from quotelab.operators.joins import (
@@ -20,6 +20,7 @@ from quotelab.operators.joins import (
     distinct_sessions,
     session_buckets,
     with_instrument,
+    with_session_flag,
     within_sessions,
 )
 from quotelab.operators.pages import ingest_quotes, page_fields, usable
@@ -150,14 +151,10 @@ def out_of_hours_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     inst = read_instruments(spark, data_dir)
     lines = tracked_lines(read_archive(spark, data_dir), inst).where(F.col("observed_ts").isNotNull())
     lines = with_instrument(lines.select("isin", "observed_ts"), inst, "mic")
-    open_days = session_buckets(read_sessions(spark, data_dir)).groupBy("mic", "bucket_date").agg(
-        F.collect_set(F.struct("market_open", "market_close")).alias("sessions")
-    )
-    dated = lines.withColumn("bucket_date", F.to_date("observed_ts")).join(open_days, ["mic", "bucket_date"], "left")
-    inside = F.exists("sessions", lambda s: F.col("observed_ts").between(s.market_open, s.market_close))
-    return dated.groupBy("isin", F.col("bucket_date").alias("date")).agg(
+    flagged = with_session_flag(lines, read_sessions(spark, data_dir), "observed_ts", "in_session")
+    return flagged.groupBy("isin", F.to_date("observed_ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(~F.coalesce(inside, F.lit(False))).alias("n_out_of_hours"),
+        F.count_if(~F.col("in_session")).alias("n_out_of_hours"),
     ).withColumn("share", F.col("n_out_of_hours") / F.col("n_lines"))
 
 
@@ -194,13 +191,7 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each session's whole minutes held by the clean history."""
     use_utc(spark)
     sess = _instrument_sessions(spark, data_dir)
-    open_us = F.unix_micros("market_open")
-    first_min = F.when(open_us % _MINUTE_MICROS == 0, open_us).otherwise(
-        (F.floor(open_us / _MINUTE_MICROS) + 1) * _MINUTE_MICROS
-    )
-    span = F.unix_micros("market_close") - first_min
-    n_minutes = F.when(span > 0, F.ceil(span / F.lit(_MINUTE_MICROS))).otherwise(F.lit(0)).cast("long")
-    sess = sess.withColumn("n_minutes", n_minutes)
+    sess = sess.withColumn("n_minutes", whole_minutes(F.col("market_open"), F.col("market_close")))
 
     hist = _history_with_venue(spark, data_dir).select("isin", "mic", "exchange_ts")
     hist = hist.where(F.unix_micros("exchange_ts") % _MINUTE_MICROS == 0)

@@ -26,10 +26,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quotelab import schemas
 from quotelab.operators import alerts
-from quotelab.operators.history import CAPTURE_ORDER, first_per_minute
+from quotelab.operators.history import CAPTURE_ORDER, first_per_key, first_per_minute
 from quotelab.operators.pages import ingest_quotes
 from quotelab.plans.store_jobs import for_write, with_day
 from quotelab.session import output_path, use_utc
@@ -88,7 +89,7 @@ CLEAN_COLUMNS = schemas.QUOTE_COLUMNS
 #: The history's columns with types.
 CLEAN_SCHEMA = (
     "seq long, isin string, observed_ts timestamp, exchange_ts timestamp, exchange_ts_raw string,"
-    " bid double, ask double, last double, midprice double, spread_abs double, spread_pct double"
+    " bid double, ask double, last double, midprice double, spread_abs double, spread_pct double, capture_date date"
 )
 DAILY = "isin string, spread_pct_mean double, spread_pct_min double, spread_pct_max double, n_observations long"
 PARTIALS = "isin string, hour int, n long, mean double, m2 double, mn double, mx double"
@@ -99,6 +100,8 @@ ALERTS = (
 
 #: Computes anew, under a stream's folder, what a micro-batch has changed on some days.
 Refresher = Callable[[SparkSession, str, list[datetime.date], int], None]
+#: Takes all quotes of a micro-batch, the stream's folder and the batch's number.
+BatchStep = Callable[[DataFrame, str, int], None]
 
 
 def clean_history(spark: SparkSession, root: str, days: Iterable[datetime.date | None] | None = None) -> DataFrame:
@@ -178,34 +181,40 @@ def refresh_alerts(spark: SparkSession, root: str, days: list[datetime.date], ba
 
 
 def start_history_stream(spark: SparkSession, data_dir: str, root: str,
-                         refreshers: Iterable[Refresher] = (),
+                         refreshers: Iterable[Refresher] = (), last_step: BatchStep | None = None,
                          trigger_once: bool = True, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Start the clean-history stream under ``root``.
 
     Every micro-batch writes its quotes, the first capture per (isin, exchange_ts) within
     the batch, as the next batch of ``root/history``; then each refresher renews its
-    table for the exchange dates touched."""
+    table for the exchange dates touched, and ``last_step`` gets all quotes of the batch."""
     use_utc(spark)
     quotes = ingest_quotes(
         page_stream(spark, data_dir), read_instruments(spark, data_dir), read_sessions(spark, data_dir)
-    ).select(*CLEAN_COLUMNS)
+    )
     path = f"{root}/history"
 
     def process(rows: DataFrame, batch: int) -> None:
         session = rows.sparkSession
         use_utc(session)
+        if last_step:
+            rows = rows.persist()  # pages are parsed once for both uses
         batches.write_batch(with_day(first_per_minute(rows, CAPTURE_ORDER)), path, batch)
         days = [d for d in batches.days_of_batch(session, path, batch) if d is not None]
         for refresh in refreshers if days else ():
             refresh(session, root, days, batch)
+        if last_step:
+            last_step(rows, root, batch)
+            rows.unpersist()
 
     writer = quotes.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(process)
     return _start(writer, trigger_once, trigger)
 
 
-def _run_history_stream(spark: SparkSession, data_dir: str, name: str, *refreshers: Refresher) -> str:
+def _run_history_stream(spark: SparkSession, data_dir: str, name: str, *refreshers: Refresher,
+                        last_step: BatchStep | None = None) -> str:
     root = output_path(spark, name)
-    start_history_stream(spark, data_dir, root, refreshers).awaitTermination()
+    start_history_stream(spark, data_dir, root, refreshers, last_step).awaitTermination()
     return root
 
 
@@ -266,3 +275,63 @@ def stream_wide_spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of unusually wide spreads, kept right as late pages arrive."""
     root = _run_history_stream(spark, data_dir, "stream_alerts", refresh_alerts)
     return stream_results(spark, root, "alerts", ALERTS).drop(batches.DAY)
+
+
+# ----------------------------------------------------------------- quote board
+
+CAPTURED = "isin string, capture_date date, n long, total double, mn double, mx double"
+NEWEST = (
+    "isin string, observed_ts timestamp, exchange_ts timestamp, bid double, ask double, spread_pct double,"
+    " capture_date date"
+)
+BOARD = f"{NEWEST}, day_n long, day_mean double, day_min double, day_max double, seq long"
+
+
+def captured_spreads(history: DataFrame) -> DataFrame:
+    """Spreads of a clean history by exchange date and venue-local date of capture, which
+    differ for stale pages."""
+    return history.groupBy("isin", batches.DAY, "capture_date").agg(
+        F.count("spread_pct").alias("n"),
+        F.sum("spread_pct").alias("total"),
+        F.min("spread_pct").alias("mn"),
+        F.max("spread_pct").alias("mx"),
+    )
+
+
+def quote_board(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The board after the newest micro-batch, or after the newest one before ``before``.
+    It is empty if there is none."""
+    path = f"{root}/board"
+    if not batches.path_exists(spark, path):
+        return spark.createDataFrame([], BOARD)
+    numbers = spark.read.schema(f"isin string, {batches.BATCH} long").parquet(path).select(batches.BATCH)
+    last = numbers.where(F.lit(True) if before is None else F.col(batches.BATCH) < before).agg(F.max(batches.BATCH)).first()[0]
+    return spark.createDataFrame([], BOARD) if last is None else spark.read.schema(BOARD).parquet(f"{path}/{batches.BATCH}={last}")
+
+
+def renew_board(quotes: DataFrame, root: str, batch: int) -> None:
+    """Write the board anew from the one before and a micro-batch's quotes.
+
+    A quote stays until one that was captured later arrives; the figures of its day follow
+    the clean history, so late pages change them."""
+    spark = quotes.sparkSession
+    columns = [*StructType.fromDDL(NEWEST).names, "seq"]
+    seen = quote_board(spark, root, batch).select(columns).unionByName(quotes.select(columns))
+    newest = first_per_key(seen, ["isin"], [F.col("observed_ts").desc(), F.col("seq")])
+    timed = stream_results(spark, root, "captured", CAPTURED)
+    untimed = captured_spreads(clean_history(spark, root, [None]))
+    days = timed.unionByName(untimed).groupBy("isin", "capture_date").agg(
+        F.sum("n").alias("day_n"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("day_mean"),
+        F.min("mn").alias("day_min"),
+        F.max("mx").alias("day_max"),
+    )
+    board = newest.join(days, ["isin", "capture_date"], "left").na.fill(0, ["day_n"])
+    board.select(StructType.fromDDL(BOARD).names).write.mode("overwrite").parquet(f"{root}/board/{batches.BATCH}={batch}")
+
+
+def stream_quote_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's newest quote beside the spreads of its day so far, kept up to date
+    from the page stream."""
+    refresh = per_day("captured", captured_spreads)
+    return quote_board(spark, _run_history_stream(spark, data_dir, "stream_board", refresh, last_step=renew_board)).drop("seq")

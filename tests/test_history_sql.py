@@ -28,6 +28,7 @@ CASES = [
     (hr.cheapest_hour_backtest, hr.CHEAPEST_HOUR_BACKTEST_SQL),
     (hr.venue_open_auction_spreads, hr.VENUE_OPEN_AUCTION_SPREADS_SQL),
     (hr.market_overlap_spreads, hr.MARKET_OVERLAP_SPREADS_SQL),
+    (hr.cheaper_substitutes, hr.CHEAPER_SUBSTITUTES_SQL),
 ]
 
 
