@@ -358,29 +358,44 @@ def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- store maintenance
 
 
-def compact_store(spark: SparkSession, path: str, schema: StructType, target_path: str) -> None:
-    """Rewrite every partition of a store at ``path`` into one file per
-    partition under ``target_path``. Readers switch tables by path, so they
-    see either the old or the new layout, never a mix."""
-    store = read_table(spark, path, schema)
-    for_write(store, *PAGE_STORE_PARTITIONS).write.mode("errorifexists").partitionBy(*PAGE_STORE_PARTITIONS).parquet(
-        target_path
+def publish_store(spark: SparkSession, path: str, schema: StructType, view: str) -> None:
+    """Let the catalog view ``view`` read the store at ``path`` from now on.
+
+    Replacing a view is one step in the catalog, and running queries keep the files that
+    they have opened, so readers see either the old or the new store."""
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+
+
+def compact_store(spark: SparkSession, path: str, schema: StructType, target_path: str, view: str) -> None:
+    """Rewrite every partition of the store at ``path`` into few files under
+    ``target_path``, then switch ``view`` to them.
+
+    Raises RuntimeError, and leaves the view as it is, if a partition's number of rows has
+    changed. The old files stay until no reader needs them."""
+    write_by_instrument_day(read_table(spark, path, schema), target_path, "errorifexists")
+    before, after = (
+        read_table(spark, p, schema).groupBy(*PAGE_STORE_PARTITIONS).agg(F.count("*").alias("n"))
+        for p in (path, target_path)
     )
+    if before.exceptAll(after).union(after.exceptAll(before)).head(1):
+        raise RuntimeError(f"{target_path} doesn't hold the rows of {path}")
+    publish_store(spark, target_path, schema, view)
 
 
 def quote_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a quote store from several appends, then compact it into one
-    file per partition. Returns the compacted store."""
+    """Build a quote store from several appends, then compact it while readers use it
+    through a view. Returns what the view reads afterwards."""
     rows = cut_lineage(page_ingest_rows(spark, data_dir))
     path = output_path(spark, "quote_store")
+    view = path.rsplit("/", 1)[1].replace("-", "_")
     # Four appends of a checkpointed (hence stable) input leave several small
     # files per partition, as a streaming sink does; together they hold every row.
-    parts = rows.randomSplit([1.0, 1.0, 1.0, 1.0], seed=7)
-    for p in parts:
-        append_to_store(p, path)
-    target = output_path(spark, "quote_store_compacted")
-    compact_store(spark, path, rows.schema, target)
-    return read_table(spark, target, rows.schema).select(*schemas.QUOTE_COLUMNS, "capture_date")
+    for part in rows.randomSplit([1.0, 1.0, 1.0, 1.0], seed=7):
+        append_to_store(part, path)
+    publish_store(spark, path, rows.schema, view)
+    compact_store(spark, path, rows.schema, f"{path}_compacted", view)
+    return spark.table(view).select(*schemas.QUOTE_COLUMNS, "capture_date")
 
 
 def quote_csv_lines(quotes: DataFrame) -> DataFrame:

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-TABLES = ("instruments", "trading_sessions", "quote_archive", "quote_pages")
-
-
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with the input tables registered as views."""
+    """An in-memory DuckDB with the tables of a folder registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for table in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     return con
 
 

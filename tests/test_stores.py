@@ -91,3 +91,22 @@ def test_statistics_csv_keeps_isin_and_replaces_only_exported_files(spark, tmp_p
     assert {open(f).readline().split(",")[0] for f in files} == {"isin"}
     read = {(r.table, r.isin, r.n_observations) for r in store_jobs.read_stats_csv(spark, root).collect()}
     assert read == {("hourly", "AA", 5), ("hourly", "BB", 3), ("daily", "AA", 5), ("daily", "BB", 3)}
+
+
+def test_compaction_switches_readers_at_once(spark, tmp_path):
+    """A made-up store with repeated rows and a day without a date, written in three appends."""
+    rows = spark.sql(
+        "select isin, date(day) capture_date, id % 5 as seq from range(40), values ('AA', '2025-01-02'),"
+        " ('AA', null), ('BB', '2025-01-03') t(isin, day)"
+    )
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    for _ in range(3):
+        store_jobs.append_to_store(rows, old)
+    store_jobs.publish_store(spark, old, rows.schema, "compaction_test")
+    reader = spark.table("compaction_test")
+    store_jobs.compact_store(spark, old, rows.schema, new, "compaction_test")
+    files = [{f.rsplit("/", 1)[0] for f in df.inputFiles()} for df in (reader, spark.table("compaction_test"))]
+    assert all("/old/" in f for f in files[0]) and all("/new/" in f for f in files[1])
+    assert len(spark.table("compaction_test").inputFiles()) == 3 < len(reader.inputFiles())
+    assert sorted(map(str, spark.table("compaction_test").collect())) == sorted(map(str, rows.collect() * 3))
+    assert spark.table("compaction_test").schema.simpleString() == rows.schema.simpleString()
