@@ -90,3 +90,11 @@ def test_report_does_not_depend_on_runs(spark, odd_dir):
     assert once == thrice and once
     clean = {r.isin: r.n for r in store_jobs.dedup_first(spark, odd_dir).groupBy("isin").agg(F.count("*").alias("n")).collect()}
     assert all(row[3] <= row[2] for row in once) and {row[0]: row[3] for row in once}.keys() == clean.keys()
+
+
+def test_each_file_is_listed_with_the_attempt_that_wrote_it(spark, tmp_path):
+    root = str(tmp_path / "csv")
+    append_quote_csv(_lines(spark, ("A_2026-01-05.csv", 1, "A", ""), ("B_2026-01-05.csv", 2, "B", "")), root, "one")
+    listed = spark.read.parquet(f"{root}/_runs/one").collect()
+    assert sorted(r.file_name for r in listed) == sorted(_files(root)) and all(r.folder for r in listed)
+    assert not glob.glob(f"{root}/_files/*/*.csv")
