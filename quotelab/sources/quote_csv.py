@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,41 +21,58 @@ from quotelab.sources.batches import path_exists
 
 #: Quotes inside a field are doubled, and empty fields are left bare.
 FORMAT = {"escape": '"', "emptyValue": "", "nullValue": ""}
-#: Most fields that a file may have.
-MOST_FIELDS = 24
 
 
 def read_quote_csv(spark: SparkSession, root: str) -> DataFrame:
     """All lines of the CSV files in ``root``: the collector's fields as text, ``file_path``
-    and ``place``, by which the lines of a file can be ordered.
+    and ``place``, the line's number in its file.
 
     Fields are matched by the names in each file's header, in any order and among others;
     a missing one is null. Raises FileNotFoundError if there is no file, and fails on a file
-    without a header.
+    that has lines before its header.
     """
-    names = [f"c{i}" for i in range(MOST_FIELDS)]
-    reader = spark.read.schema(", ".join(f"{n} string" for n in names)).options(**FORMAT)
-    rows = reader.option("pathGlobFilter", "*.csv").csv(root).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.struct(
-            F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")
-        ).alias("place"),
-        F.array(names).alias("cells"),
-    )
-    is_header = F.coalesce(F.array_contains("cells", CSV_FIELDS[0]), F.lit(False))
-    headers = rows.where(is_header).select("file_path", F.col("cells").alias("header"))
-    layouts = headers.select("header").distinct().limit(2).collect()
-    if not layouts:
+    if not _has_files(spark, root):
         raise FileNotFoundError(f"no quote CSV files in {root}")
-    lines = rows.where(~is_header)
-    if len(layouts) == 1:
-        at = {c: layouts[0].header.index(c) for c in CSV_FIELDS if c in layouts[0].header}
-        fields = [(F.get("cells", F.lit(at[c])) if c in at else F.lit(None).cast("string")).alias(c) for c in CSV_FIELDS]
-    else:
-        lines = lines.join(headers, "file_path", "left")
-        header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header in "), "file_path")).cast("array<string>"))
-        fields = [F.get("cells", F.array_position(header, c).cast("int") - 1).alias(c) for c in CSV_FIELDS]
-    return lines.select("file_path", "place", *fields)
+    uri, columns = _uri(spark, root), CSV_FIELDS
+
+    def cells(line: str) -> list[str]:
+        return next(csv.reader([line])) if '"' in line else line.split(",")
+
+    def lines_of(path: str, stream: Iterable[str]) -> Iterator[tuple]:
+        at = None
+        for place, line in enumerate(stream):
+            line = line.rstrip("\n")
+            if not line.strip():
+                continue
+            found = cells(line)
+            if columns[0] in found:
+                at = [found.index(c) if c in found else None for c in columns]
+            elif at is None:
+                raise ValueError(f"no header in {path}")
+            else:
+                yield path, place, *[found[i] or None if i is not None and i < len(found) else None for i in at]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = fs.FileSystem.from_uri(uri)
+
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for path, whole in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    with files.open_input_stream(f"{top}/{whole.rsplit('/', 1)[-1]}", compression=None) as stream:
+                        yield from lines_of(path, io.TextIOWrapper(stream, "utf-8-sig", "replace"))
+
+        found = rows()
+        while part := list(islice(found, 10_000)):
+            kinds = [pa.string(), pa.int64(), *[pa.string()] * len(columns)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*part), kinds)], names=["file_path", "place", *columns]
+            )
+
+    # the scan only lists the files: one of Spark's text readers for each would cost more than its lines
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(root)
+    schema = ", ".join(["file_path string", "place long", *[f"{c} string" for c in columns]])
+    few = listed.select("_metadata.file_path", "path").coalesce(4 * spark.sparkContext.defaultParallelism)
+    return few.mapInArrow(read, schema)
 
 
 def append_quote_csv(lines: DataFrame, root: str, run: str) -> None:
@@ -74,7 +93,7 @@ def append_quote_csv(lines: DataFrame, root: str, run: str) -> None:
         text = F.to_csv(F.struct(*CSV_FIELDS), FORMAT).alias("value")
         grows = _has_files(spark, root)
         lines = cut_lineage(lines) if grows else lines
-        no_place = F.lit(None).cast("struct<block: long, line: long>").alias("place")
+        no_place = F.lit(None).cast("long").alias("place")
         parts = lines.select("file_name", F.lit(2).alias("part"), no_place, "observed_ts", "seq", text)
         if grows:
             last = F.element_at(F.split("file_path", "/"), -1)

@@ -98,3 +98,10 @@ def test_each_file_is_listed_with_the_attempt_that_wrote_it(spark, tmp_path):
     listed = spark.read.parquet(f"{root}/_runs/one").collect()
     assert sorted(r.file_name for r in listed) == sorted(_files(root)) and all(r.folder for r in listed)
     assert not glob.glob(f"{root}/_files/*/*.csv")
+
+
+def test_files_may_have_many_fields(spark, tmp_path):
+    others = [f"note{i}" for i in range(30)]
+    (tmp_path / "A_1.csv").write_text(",".join([*others, *CSV_FIELDS]) + "\n" + ",".join(["n"] * 30 + list("abcdefghi")) + "\n")
+    rows = read_quote_csv(spark, str(tmp_path)).collect()
+    assert [tuple(r[c] for c in CSV_FIELDS) for r in rows] == [tuple("abcdefghi")]
