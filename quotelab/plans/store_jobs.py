@@ -466,7 +466,7 @@ def collected_summary(spark: SparkSession, root: str, isins: Iterable[str] = ())
     quote that was captured first counts, of several the first line. Raises
     FileNotFoundError if one of ``isins`` has no file."""
     text = read_quote_csv(spark, root)
-    lines = text.select("file_path", "place", *typed_fields(text))
+    lines = cut_lineage(text.select("file_path", "place", *typed_fields(text)))  # files are read once
     if wanted := set(isins):
         present = lines.where(F.col("isin").isin(list(wanted))).select("isin").distinct()
         if missing := wanted - {r.isin for r in present.collect()}:

@@ -105,3 +105,11 @@ def test_files_may_have_many_fields(spark, tmp_path):
     (tmp_path / "A_1.csv").write_text(",".join([*others, *CSV_FIELDS]) + "\n" + ",".join(["n"] * 30 + list("abcdefghi")) + "\n")
     rows = read_quote_csv(spark, str(tmp_path)).collect()
     assert [tuple(r[c] for c in CSV_FIELDS) for r in rows] == [tuple("abcdefghi")]
+
+
+def test_report_keeps_to_the_files_that_it_was_made_from(spark, tmp_path):
+    root = str(tmp_path / "csv")
+    append_quote_csv(_lines(spark, ("A_2026-01-05.csv", 1, "A", "")), root, "one")
+    report = store_jobs.collected_summary(spark, root)
+    append_quote_csv(_lines(spark, ("A_2026-01-05.csv", 2, "A", "")), root, "two")
+    assert [(r.n_files, r.n_lines) for r in report.collect()] == [(1, 1)]
