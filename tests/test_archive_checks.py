@@ -49,3 +49,11 @@ def test_duplicate_lines_match_pandas(spark, data_root, folder):
     want = g[g["copies"] >= 2][["file_path", "line_no", "isin", "copies"]].reset_index(drop=True)
     got = archive_checks.archive_duplicate_lines(spark, data_dir).toPandas()
     assert_frames_match(got, want, rel=0, abs_=0)
+
+
+def test_a_larger_archive_is_shared_by_more_tasks(spark):
+    """Made-up lines, each of which comes twice."""
+    small, large = (spark.range(0, 40, 1, n).selectExpr("concat('c/', id % 2) file_path", "id % 20 line_no") for n in (1, 3))
+    found = [archive_checks.distinct_lines(x, x, "file_path", "line_no") for x in (small, large)]
+    assert [x.count() for x in found] == [20, 20]
+    assert found[1].rdd.getNumPartitions() == 3 * found[0].rdd.getNumPartitions()
