@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelab import schemas
 from quotelab.operators import pages as P
+from quotelab.operators import extract
 from quotelab.operators.extract import parse_page
 
 UTC = dt.timezone.utc
@@ -71,6 +72,28 @@ def test_parse_page_structure():
     assert parse_page("<html><p>nothing</p></html>") == (None, [], None)
 
 
+def test_regular_markup_needs_no_html_parser(monkeypatch):
+    """Pages in regular markup are read without HTMLParser and give what it gives."""
+    parts = [
+        '<!doctype html><!-- <div> > --><script type="x">if (a<b) "&amp;"</script><p>1 > 0 &amp; 2',
+        '<IMG alt="id=" src="?a=1&b=2" class="head_detail_bottom"><br/><div/>',
+        '<div class="head_detail_bottom" class="x"><h5><span>Bid</span> <b>x</b><SPAN >&nbsp;3<i>4</i></SPAN ></h5>',
+        '<style>a > b {}</style><span id="header-instrument-price">5<script>6</script></span></p></section>tail &lt',
+    ]
+    regular = [html for *_, html, _ in CASES if html] + parts
+    regular.append("".join(regular))
+    with monkeypatch.context() as patch:
+        patch.setattr(extract, "_regular_tree", lambda html: None)
+        wanted = [parse_page(html) for html in regular]
+    monkeypatch.setattr(extract, "HTMLParser", None)
+    assert [parse_page(html) for html in regular] == wanted
+
+
+@pytest.mark.parametrize("price", ["<span id='header-instrument-price'>7</span>", "<title>x</title><b id=header-instrument-price>7</b>"])
+def test_other_markup_is_read_too(price):
+    assert parse_page(f"{price}<div class=head_detail_bottom><div>now</div><h5><span>Ask<span>1") == ("7", [], "now")
+
+
 def test_page_fields(spark, pages_df):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = {r["seq"]: r for r in P.page_fields(pages_df, only_usable=True).collect()}
