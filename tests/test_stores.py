@@ -9,6 +9,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from compare import assert_frames_match
 from quotelab import schemas
@@ -110,3 +111,18 @@ def test_compaction_switches_readers_at_once(spark, tmp_path):
     assert len(spark.table("compaction_test").inputFiles()) == 3 < len(reader.inputFiles())
     assert sorted(map(str, spark.table("compaction_test").collect())) == sorted(map(str, rows.collect() * 3))
     assert spark.table("compaction_test").schema.simpleString() == rows.schema.simpleString()
+
+
+def test_listing_a_store_takes_a_task_per_core_at_most(spark, tmp_path):
+    path, sc = str(tmp_path / "store"), spark.sparkContext
+    spark.range(60).selectExpr("id", "id as day").write.partitionBy("day").parquet(path)
+    sc.setJobGroup("listing", "list a store")
+    try:
+        stored = store_jobs.read_table(spark, path, StructType.fromDDL("id long, day long"))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    jobs = [status.getJobInfo(j) for j in status.getJobIdsForGroup("listing")]
+    tasks = [status.getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= sc.defaultParallelism
+    assert stored.where("id = day").count() == 60
