@@ -51,10 +51,15 @@ def for_write(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(*cols) if df.isStreaming else df.hint("rebalance", *cols)
 
 
+def many_writers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let small files be written by as many tasks as there are cores: the time that they take
+    depends on their number rather than their size."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
 def write_by_instrument_day(df: DataFrame, path: str, mode: str) -> None:
-    """Write quotes partitioned by isin and capture_date. These are many small files, so
-    writers are kept busy by their number rather than their size."""
-    with setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+    """Write quotes partitioned by isin and capture_date, which makes many small files."""
+    with many_writers(df.sparkSession):
         for_write(df, *PAGE_STORE_PARTITIONS).write.mode(mode).partitionBy(*PAGE_STORE_PARTITIONS).parquet(path)
 
 

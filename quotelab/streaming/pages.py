@@ -32,7 +32,7 @@ from quotelab import schemas
 from quotelab.operators import alerts
 from quotelab.operators.history import CAPTURE_ORDER, first_per_key, first_per_minute
 from quotelab.operators.pages import ingest_quotes
-from quotelab.plans.store_jobs import for_write, with_day
+from quotelab.plans.store_jobs import for_write, many_writers, with_day
 from quotelab.session import output_path, use_utc
 from quotelab.sources import batches
 from quotelab.sources.tables import read_instruments, read_sessions
@@ -70,7 +70,8 @@ def start_page_ingest(spark: SparkSession, data_dir: str, store_path: str, check
         .partitionBy("isin", "capture_date")
         .outputMode("append")
     )
-    return _start(writer.option("path", store_path), trigger_once, trigger)
+    with many_writers(spark):  # a query keeps the settings that it starts with
+        return _start(writer.option("path", store_path), trigger_once, trigger)
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,14 @@ def test_stream_ingest_equals_batch_and_restarts_cleanly(spark, odd_dir):
     assert_frames_match(streamed.toPandas(), batch.toPandas(), rel=0, abs_=0)
 
 
+def test_stream_ingest_writes_small_files_in_several_tasks(spark, odd_dir):
+    root = output_path(spark, "stream-writers")
+    streaming.start_page_ingest(spark, odd_dir, f"{root}/store", f"{root}/_checkpoint").awaitTermination()
+    files = spark.read.parquet(f"{root}/store").inputFiles()
+    tasks = {file.rsplit("/", 1)[1].split("-")[1] for file in files}
+    assert len(files) > 100 and len(tasks) > 1
+
+
 def test_stream_dedup_and_stats_equal_batch(spark, mid_dir):
     dedup = store_jobs.dedup_first(spark, mid_dir)
     assert_frames_match(
