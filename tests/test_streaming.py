@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+import small_market
 from compare import assert_frames_match
 from quotelab import schemas
 from quotelab.operators import stats
@@ -26,12 +27,24 @@ def test_stream_ingest_equals_batch_and_restarts_cleanly(spark, odd_dir):
     assert_frames_match(streamed.toPandas(), batch.toPandas(), rel=0, abs_=0)
 
 
-def test_stream_ingest_writes_small_files_in_several_tasks(spark, odd_dir):
-    root = output_path(spark, "stream-writers")
-    streaming.start_page_ingest(spark, odd_dir, f"{root}/store", f"{root}/_checkpoint").awaitTermination()
-    files = spark.read.parquet(f"{root}/store").inputFiles()
-    tasks = {file.rsplit("/", 1)[1].split("-")[1] for file in files}
-    assert len(files) > 100 and len(tasks) > 1
+def test_stream_ingest_writes_small_files_in_several_tasks(spark, tmp_path):
+    """A made-up instrument with 100 quotes on each of 60 days."""
+    html = small_market.html("1.%04d", "2.%04d", "05/01/2026 - 10:00 CET")
+    tables = {
+        "instruments": "select 'XX1' isin, 'One' name, 'ONE' ticker, 'XMIC' mic, 'EUR' currency, 'UTC' tz",
+        "trading_sessions": """select 'XMIC' mic, date_add(date'2026-01-01', int(id)) session_date,
+            timestamp(session_date) market_open, timestamp(date_add(session_date, 1)) market_close from range(60)""",
+        "quote_pages": f"""select id seq, 'XX1' isin, timestamp_seconds(1767261600 + id % 60 * 86400 + id) observed_ts,
+            200 http_status, format_string('{html}', id, id) html from range(6000)""",
+    }
+    for name, rows in tables.items():
+        typed = spark.sql(rows).to(getattr(schemas, name.upper()))
+        typed.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    store = str(tmp_path / "store")
+    streaming.start_page_ingest(spark, str(tmp_path), store, str(tmp_path / "progress")).awaitTermination()
+    quotes = spark.read.parquet(store)
+    tasks = {file.rsplit("/", 1)[1].split("-")[1] for file in quotes.inputFiles()}
+    assert quotes.count() == 6000 and len(tasks) > 1
 
 
 def test_stream_dedup_and_stats_equal_batch(spark, mid_dir):
