@@ -95,3 +95,29 @@ def test_toxicity_of_unseen_and_odd_texts(spark):
     assert np.mean(hits) > 0.97
     unlabelled = toxicity_network.learn(docs, labels.limit(0))
     assert max(r.score for r in toxicity_network.score_documents(docs, unlabelled).collect()) < 0.3
+
+
+def test_toxicity_is_learned_from_all_words_of_all_labelled_documents(spark):
+    docs = spark.sql(
+        """select id as doc_id, 'alpha beta' as text, 'aa' as lang from range(5000)
+        union all select 5000, repeat('alpha ', 25000) || repeat('omega ', 700), 'aa'"""
+    )
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) as toxic")
+    network = toxicity_network.learn(docs, labels)
+    words, _ = toxicity_network.word_buckets(["alpha beta omega"])
+    shares = np.exp(network.languages[words[toxicity_network.EDGE :][:3, 0], 0].astype(float))
+    counts = np.array([30_000, 5000, 700]) + 0.5
+    assert np.allclose(shares, counts / (35_700 + 0.5 * toxicity_network.BUCKETS), rtol=1e-4)
+
+
+def test_toxicity_from_the_average_of_several_networks(spark, monkeypatch):
+    """Few documents are toxic, and how rows are dealt out changes nothing."""
+    monkeypatch.setattr(toxicity_network, "COPY_DOCUMENTS", 300)
+    rows = [r for r in corpus(3, 2000) if not r[4] or r[0] % 10 == 0]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    networks = [toxicity_network.learn(d.drop("toxic"), d) for d in (docs, docs.repartition(5, "text"))]
+    assert np.array_equal(*[n.parameters() for n in networks])
+    assert np.array_equal(*[n.thresholds for n in networks])
+    unseen = corpus(4, 400)
+    hits = (networks[0].score([r[1] for r in unseen]) >= toxicity_network.THRESHOLD) == [r[4] for r in unseen]
+    assert np.mean(hits) > 0.97
